@@ -94,7 +94,7 @@ def checked_date(c: Column | str, what: str, fmt: str = "yyyy-MM-dd") -> Column:
     if fmt == "yyyy-MM-dd":
         parsed = F.when(src.rlike(r"^\d{4}-\d{2}-\d{2}$"), src).try_cast("date")
     else:
-        parsed = F.try_to_date(src, F.lit(fmt))
+        parsed = F.try_to_date(src, fmt)
     return fail_when(src.isNotNull() & parsed.isNull(),
                      F.concat(F.lit(f"{what}: not a {fmt} date: "), src), parsed)
 
@@ -129,7 +129,7 @@ def parse_rr_date(text: Column | str, as_of_year: Column | int | None = None) ->
     day = F.regexp_extract(src, pattern, 1)
     mon = F.upper(F.regexp_extract(src, pattern, 2))
     yr = F.regexp_extract(src, pattern, 3)
-    pos = F.instr(F.lit(_MONTHS), mon)
+    pos = F.position(mon, F.lit(_MONTHS))
     month = F.when((pos > 0) & ((pos - 1) % 3 == 0), (pos - 1) / 3 + 1).cast("int")
     yy = yr.try_cast("int")
     century = (as_of / 100).cast("int") * 100
@@ -138,6 +138,6 @@ def parse_rr_date(text: Column | str, as_of_year: Column | int | None = None) ->
                  .otherwise(F.when(yy >= 50, century + yy).otherwise(century + 100 + yy)))
     year = F.when(F.length(yr) == 4, yy).otherwise(two_digit)
     iso = F.format_string("%04d-%02d-%02d", year, month, day.try_cast("int"))
-    parsed = F.when(src.rlike(pattern) & month.isNotNull(), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    parsed = F.when(src.rlike(pattern) & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
     return fail_when(src.isNotNull() & parsed.isNull(),
                      F.concat(F.lit("collection date: not a d-mon-yy date: "), src), parsed)
