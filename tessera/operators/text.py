@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's functions to Python workers by value, so executors need
 # only pandas, not an installed copy of this package.
@@ -27,7 +28,7 @@ def _nfc_series(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-_nfc_udf = F.pandas_udf(_nfc_series, "string")
+_nfc_udf = F.pandas_udf(_nfc_series, StringType())
 
 
 def nfc(c: Column) -> Column:

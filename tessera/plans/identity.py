@@ -102,7 +102,7 @@ def build_link_coverage(raw_link: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("external_id") == "", 1)).alias("n_empty_ids")))
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def build_latest_record_per_system(raw_link: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def build_latest_record_per_system(raw_link: DataFrame) -> DataFrame:
     A ``min`` over ``(-created micros, external_id)`` picks the row in one
     partial-aggregated pass, so a subject with a huge group is combined map-side.
     """
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, F.col("created"))
+    epoch = F.lit(EPOCH_TEXT).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("created"))
     picked = (raw_link.groupBy("ehb_id", "external_system_id")
               .agg(F.min(F.struct((-micros).alias("neg"), F.col("external_id").alias("eid"),
                                   F.col("created").alias("ts"))).alias("best"),

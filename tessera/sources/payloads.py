@@ -61,11 +61,11 @@ def _declared_count(body: Column) -> Column:
 def subject_entries(payloads: DataFrame) -> DataFrame:
     """One row per subject entry of every page, in body order, repeats kept.
 
-    Columns: payload_id, data_source_id, fetched_at, entry (1-based position),
+    Columns: payload_id, data_source_id, entry (1-based position),
     declared_count and ``subject`` (the entry as a case-preserving map).
     """
     return (payloads
-            .select("payload_id", "data_source_id", "fetched_at",
+            .select("payload_id", "data_source_id",
                     _declared_count(F.col("body")).alias("declared_count"),
                     F.posexplode(_subjects_array(F.col("body"))).alias("pos", "subject"))
             .withColumn("entry", (F.col("pos") + 1).cast("int"))
