@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import fail_when
+from tessera.sources.tables import spread
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r'[^,"\r\n]*+'
@@ -62,7 +63,7 @@ def parse_pages(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # Drop line ends, then blank lines.
     lines = F.transform(records, lambda r: F.regexp_replace(r, F.lit(r"(\r\n|\n)$"), F.lit("")))
     lines = F.filter(lines, lambda r: r != F.lit(""))
-    pages = exports.select("export_id", *keep, lines.alias("lines"))
+    pages = spread(exports).select("export_id", *keep, lines.alias("lines"))
     header_width = F.size(F.regexp_extract_all(F.concat(F.lit(","), F.col("lines")[0]),
                                                F.lit(FIELD_PATTERN), 1))
     pages = pages.withColumn("width", header_width)

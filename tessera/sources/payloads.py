@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import checked_cast
+from tessera.sources.tables import spread
 
 _FAILFAST = {"mode": "FAILFAST"}
 _OBJECT = "map<string,string>"
@@ -64,7 +65,7 @@ def subject_entries(payloads: DataFrame) -> DataFrame:
     Columns: payload_id, data_source_id, entry (1-based position),
     declared_count and ``subject`` (the entry as a case-preserving map).
     """
-    return (payloads
+    return (spread(payloads)
             .select("payload_id", "data_source_id",
                     _declared_count(F.col("body")).alias("declared_count"),
                     F.posexplode(_subjects_array(F.col("body"))).alias("pos", "subject"))

@@ -35,3 +35,17 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions than that.
+
+    Landed pages are few, large text rows whose parsing dominates the cost; a
+    small table of them is one file split, so one task would parse them all.
+    Large inputs already have many splits and are returned unchanged (no
+    shuffle is added).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
