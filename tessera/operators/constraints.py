@@ -83,9 +83,10 @@ def violation_report(df: DataFrame, rules: TableRules) -> DataFrame:
 
 def check_or_raise(reports: list[DataFrame]) -> list[tuple[str, str, int]]:
     """Collect the (small) reports and raise ``ConstraintViolation`` if any count is positive."""
-    rows = []
-    for r in reports:
-        rows.extend((x["table_name"], x["rule"], int(x["violations"])) for x in r.collect())
+    combined = reports[0]
+    for r in reports[1:]:
+        combined = combined.unionByName(r)
+    rows = [(x["table_name"], x["rule"], int(x["violations"])) for x in combined.collect()]
     bad = [r for r in rows if r[2] > 0]
     if bad:
         raise ConstraintViolation("staging rules broken: " + ", ".join(f"{t} {r} ({n})" for t, r, n in bad))

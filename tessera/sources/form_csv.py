@@ -122,14 +122,24 @@ def form_layouts(dictionary: DataFrame) -> DataFrame:
 def collect_layouts(dictionary: DataFrame) -> dict[str, tuple[str, bool, list[str]]]:
     """The dictionary's form layouts on the driver: ``{form_name: (project, loaded, columns)}``.
 
-    The dictionary describes forms, not records: it is a few rows per form and
-    does not grow with the data, so collecting it is bounded.
+    The dictionary describes forms, not records: a few rows per form field,
+    fixed in size, so one scan collects it and the layout is built in Python
+    with the same rules as ``form_columns``.
     """
+    rows = (dictionary.select("project", "form_name", "field_name", "position", "n_options")
+            .distinct().collect())
+    fields: dict[tuple[str, str], list[tuple[int, int, str]]] = {}
+    for r in rows:
+        names = ([r.field_name] if r.n_options is None
+                 else [f"{r.field_name}___{i}" for i in range(1, max(r.n_options, 1) + 1)])
+        fields.setdefault((r.project, r.form_name), []).extend(
+            (r.position, i, n) for i, n in enumerate(names))
     out: dict[str, tuple[str, bool, list[str]]] = {}
-    for r in form_layouts(dictionary).collect():
-        if r["form_name"] in out:
-            raise ValueError(f"form name used by two projects: {r['form_name']}")
-        out[r["form_name"]] = (r["project"], bool(r["loaded"]), list(r["columns"]))
+    for (project, form), cols in sorted(fields.items()):
+        if form in out:
+            raise ValueError(f"form name used by two projects: {form}")
+        ordered = [n for _, _, n in sorted(cols)]
+        out[form] = (project, LEGACY_MARKER not in form, [*KEY_COLUMNS, *ordered, STATUS_COLUMN])
     return out
 
 

@@ -16,3 +16,19 @@ def test_arrivals_stream_equals_batch(spark, sf001):
     got = {tuple(r) for r in ingest.specimen_arrivals_stream(spark, sf001).collect()}
     want = {tuple(r) for r in ingest.arrival_counts(read_source(spark, sf001, "lab_aliquot")).collect()}
     assert got == want
+
+
+def test_identity_landing_replays_every_page(spark, sf001):
+    from tessera.sources.fetch import fetch_identity_payloads
+    got = {(r.protocol_id, r.data_source_id, r.page, r.body) for r in fetch_identity_payloads(spark, sf001).collect()}
+    want = {(r.protocol_id, r.data_source_id, r.page, r.body)
+            for r in read_source(spark, sf001, "link_payloads").collect()}
+    assert got == want
+
+
+def test_paged_fetch_stops_at_last_page(spark):
+    from tessera.sources.fetch import fetch_paged
+    # Made-up service: key k has k pages.
+    keys = spark.createDataFrame([(1,), (3,)], "k bigint")
+    got = sorted((r.k, r.page) for r in fetch_paged(keys, ["k"], lambda rec, p: "x" if p < rec["k"] else None).collect())
+    assert got == [(1, 0), (3, 0), (3, 1), (3, 2)]
