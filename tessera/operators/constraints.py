@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import fail_when
 
 
 @dataclass(frozen=True)
@@ -35,26 +34,37 @@ class ConstraintViolation(RuntimeError):
     """A staged table breaks one of its rules; nothing was published."""
 
 
+def guard(df: DataFrame, checks: list[tuple[F.Column, str]]) -> DataFrame:
+    """Fail the job when any ``(condition, message)`` holds for a row of ``df``.
+
+    The checks form a filter, so they run whichever columns a reader selects
+    (a ``count()`` included).  ``spark_partition_id()`` makes the predicate
+    nondeterministic, which keeps the optimizer from pushing it below joins
+    and filters onto rows the query discards.
+    """
+    if not checks:
+        return df
+    barrier = F.spark_partition_id() >= 0
+    ok = F.lit(True)
+    for cond, message in checks:
+        ok = ok & F.coalesce(F.when(cond & barrier, F.raise_error(F.lit(message))).cast("boolean"), F.lit(True))
+    return df.where(ok)
+
+
 def enforce(df: DataFrame, rules: TableRules) -> DataFrame:
-    """Guard NOT NULL and length rules inline; the job fails on the first bad row."""
-    out = []
-    for c in df.columns:
-        col = F.col(c)
-        if c in rules.not_null:
-            col = fail_when(col.isNull(), f"{rules.table_name}.{c} is null", col)
-        if c in rules.max_length:
-            n = rules.max_length[c]
-            col = fail_when(F.length(col) > n, f"{rules.table_name}.{c} longer than {n} characters", col)
-        out.append(col.alias(c))
-    return df.select(*out)
+    """Guard the NOT NULL and length rules; the job fails on the first bad row."""
+    checks = [(F.col(c).isNull(), f"{rules.table_name}.{c} is null") for c in rules.not_null]
+    checks += [(F.length(F.col(c)) > n, f"{rules.table_name}.{c} longer than {n} characters")
+               for c, n in rules.max_length.items()]
+    return guard(df, checks)
 
 
 def enforce_unique(df: DataFrame, rules: TableRules) -> DataFrame:
     """Fail when a key value repeats (one shuffle on the key column)."""
     for key in rules.unique:
         n = F.count(F.lit(1)).over(Window.partitionBy(key))
-        df = df.withColumn(key, fail_when(n > 1, F.concat(F.lit(f"{rules.table_name}.{key} repeats: "),
-                                                          F.col(key).cast("string")), F.col(key)))
+        df = guard(df.withColumn("_key_rows", n),
+                   [(F.col("_key_rows") > 1, f"{rules.table_name}.{key} repeats")]).drop("_key_rows")
     return df
 
 

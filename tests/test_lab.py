@@ -59,3 +59,9 @@ def test_lineage_closure_with_cycle(spark):
 
     got = {tuple(r) for r in lab.build_specimen_lineage_closure(Src()).collect()}
     assert got == {(2, 1, 1), (3, 2, 1), (3, 1, 2), (8, 7, 1), (7, 8, 1), (7, 7, 2), (8, 8, 2)}
+
+
+def test_checks_hold_for_counts_too(spark, odd):
+    # The odd tables hold visits without a visit time: counting must fail like collecting.
+    with pytest.raises(Exception, match="is null"):
+        lab.lab_visits(spark, odd).count()
