@@ -154,9 +154,11 @@ def build_probable_duplicate_subjects(payloads: DataFrame) -> DataFrame:
     row each, and rows with an empty key part never join.
     """
     e = decode_entries(payloads)
-    people = (e.select("subject_id",
-                       F.lower(F.trim(nfc(F.col("first_name")))).alias("fn"),
-                       F.lower(F.trim(nfc(F.col("last_name")))).alias("ln"),
+
+    def norm(c: str) -> F.Column:
+        return F.lower(F.regexp_replace(nfc(F.col(c)), r"^\s+|\s+$", ""))
+
+    people = (e.select("subject_id", norm("first_name").alias("fn"), norm("last_name").alias("ln"),
                        F.col("dob"))
               .where((F.col("fn") != "") & (F.col("ln") != "") & (F.col("dob") != ""))
               .distinct())
