@@ -40,6 +40,8 @@ LAB_VALUE_FIELDS = (("prealbumin", "prealb_b"), ("creatine", "creat_b"),
                     ("total_chol", "chol_b"), ("transferrin", "transferrin_b"))
 BODY_MEASURES = ("height", "weight")
 MEDICATION_FIELD = "meds"
+# A blank value: only white space, as Unicode defines white space.
+BLANK_PATTERN = r"^[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+$"
 
 
 def link_identity(records: DataFrame, final_link: DataFrame, link_cols: Sequence[str]) -> DataFrame:
@@ -221,7 +223,7 @@ def build_form_field_profile(staged: DataFrame, columns: DataFrame) -> DataFrame
     stats = (long.groupBy("form_name", F.col("e.k").alias("column_name"))
              .agg(F.count(v).alias("n_values"), F.countDistinct(v).alias("n_distinct"),
                   F.max(F.length(v)).alias("max_length"),
-                  F.count(F.when(v.rlike(r"(?U)^\s+$"), 1)).alias("n_blank"),
+                  F.count(F.when(v.rlike(BLANK_PATTERN), 1)).alias("n_blank"),
                   F.count(F.when(v == "NULL", 1)).alias("n_null_text")))
     wanted = columns.where(F.col("loaded")).select("form_name", "column_name").distinct()
     out = wanted.join(stats, ["form_name", "column_name"], "left")
