@@ -32,3 +32,13 @@ def test_paged_fetch_stops_at_last_page(spark):
     keys = spark.createDataFrame([(1,), (3,)], "k bigint")
     got = sorted((r.k, r.page) for r in fetch_paged(keys, ["k"], lambda rec, p: "x" if p < rec["k"] else None).collect())
     assert got == [(1, 0), (3, 0), (3, 1), (3, 2)]
+
+
+def test_link_stream_restart_applies_pages_once(spark, sf001):
+    from tessera.session import scratch_path
+    base = scratch_path(spark, "test-stream-restart")
+    pages = f"{sf001}/link_payloads.parquet"
+    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
+        ingest.start_link_ingest(spark, pages, f"{base}/crosswalk", f"{base}/checkpoint").awaitTermination()
+    got = spark.read.parquet(f"{base}/crosswalk").count()
+    assert got == crosswalk_rows(read_source(spark, sf001, "link_payloads")).count()
