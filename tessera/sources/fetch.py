@@ -109,3 +109,65 @@ def fetch_identity_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = land(pages, scratch_path(spark, "identity-landing"))
     return landed.select(F.monotonically_increasing_id().alias("payload_id"), "protocol_id", "data_source_id",
                          F.col("page").cast("int").alias("page"), "fetched_at", "body")
+
+
+class LandedExports:
+    """Replays a form system from landed exports and dictionary rows.
+
+    ``forms(project)`` lists a project's forms, ``page(form, n)`` returns the
+    n-th export page of a form in export order, ``fields(project)`` returns
+    the project's dictionary rows.  Each call reads only the matching rows.
+    """
+
+    def __init__(self, exports_path: str, dictionary_path: str):
+        self.exports_path, self.dictionary_path = exports_path, dictionary_path
+        self._ids: dict[tuple[str, str], list[int]] = {}
+
+    def forms(self, rec: dict) -> list[str]:
+        t = ds.dataset(self.dictionary_path).to_table(columns=["form_name"],
+                                                      filter=pc.field("project") == rec["project"])
+        return sorted(set(t.column("form_name").to_pylist()))
+
+    def page(self, rec: dict, page: int) -> str | None:
+        key = (rec["project"], rec["form_name"])
+        if key not in self._ids:
+            t = ds.dataset(self.exports_path).to_table(
+                columns=["export_id"], filter=(pc.field("project") == key[0]) & (pc.field("form_name") == key[1]))
+            self._ids[key] = sorted(t.column("export_id").to_pylist())
+        ids = self._ids[key]
+        if page >= len(ids):
+            return None
+        t = ds.dataset(self.exports_path).to_table(columns=["body"], filter=pc.field("export_id") == ids[page])
+        return t.column("body").to_pylist()[0]
+
+    def fields(self, rec: dict) -> list[dict]:
+        t = ds.dataset(self.dictionary_path).to_table(filter=pc.field("project") == rec["project"])
+        return t.to_pylist()
+
+
+def fetch_dictionary(projects: DataFrame, lister: Callable[[dict], list[dict]], schema: StructType) -> DataFrame:
+    """One row per dictionary field returned by ``lister`` for each project."""
+    cols = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = [{c: row.get(c) for c in cols} for rec in pdf[["project"]].to_dict("records")
+                   for row in lister(rec)]
+            yield pd.DataFrame(out, columns=cols)
+
+    return spread(projects.select("project").distinct()).mapInPandas(run, schema)
+
+
+def fetch_form_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay the form landing: each project's dictionary, then every form's export pages."""
+    exports_path = table_path(source_dir, "form_exports")
+    dictionary_path = table_path(source_dir, "form_dictionary")
+    service = LandedExports(exports_path, dictionary_path)
+    dictionary = spark.read.parquet(dictionary_path)
+    projects = spark.read.parquet(exports_path).select("project").distinct()
+    base = scratch_path(spark, "form-landing")
+    land(fetch_dictionary(projects, service.fields, dictionary.schema), f"{base}/form_dictionary")
+    forms = spark.read.parquet(exports_path).select("project", "form_name").distinct()
+    pages = land(fetch_paged(forms, ["project", "form_name"], service.page), f"{base}/form_exports")
+    return pages.select(F.monotonically_increasing_id().alias("export_id"), "project", "form_name",
+                        F.col("fetched_at").alias("exported_at"), "body")

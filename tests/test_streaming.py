@@ -42,3 +42,10 @@ def test_link_stream_restart_applies_pages_once(spark, sf001):
         ingest.start_link_ingest(spark, pages, f"{base}/crosswalk", f"{base}/checkpoint").awaitTermination()
     got = spark.read.parquet(f"{base}/crosswalk").count()
     assert got == crosswalk_rows(read_source(spark, sf001, "link_payloads")).count()
+
+
+def test_form_landing_replays_every_page(spark, sf001):
+    from tessera.sources.fetch import fetch_form_exports
+    got = sorted((r.project, r.form_name, r.body) for r in fetch_form_exports(spark, sf001).collect())
+    want = sorted((r.project, r.form_name, r.body) for r in read_source(spark, sf001, "form_exports").collect())
+    assert got == want
