@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import checked_cast, checked_date, label_flag
 from tessera.operators.row_ids import assign_row_ids
+from tessera.operators.skew import salted_join
 from tessera.operators.text import words
 from tessera.plans.identity import build_final_link, build_hashed_link, build_stage_link
 from tessera.sources.form_csv import (
@@ -44,11 +45,17 @@ MEDICATION_FIELD = "meds"
 BLANK_PATTERN = r"^[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+$"
 
 
-def link_identity(records: DataFrame, final_link: DataFrame, link_cols: Sequence[str]) -> DataFrame:
-    """Inner-join form records to every crosswalk row with ``external_id == study_id``."""
-    link = final_link.select(F.col("id").alias("_link_id"), F.col("external_id").alias("_external_id"),
-                             *link_cols)
-    return records.join(link, records["study_id"] == link["_external_id"]).drop("_external_id")
+def link_identity(records: DataFrame, final_link: DataFrame, link_cols: Sequence[str],
+                  salt_by: Sequence[str] | None = None) -> DataFrame:
+    """Inner-join form records to every crosswalk row with ``external_id == study_id``.
+
+    With ``salt_by`` (columns identifying a record), study ids holding a large
+    share of the records are spread over several tasks.
+    """
+    link = final_link.select(F.col("id").alias("_link_id"), F.col("external_id").alias("study_id"), *link_cols)
+    if salt_by:
+        return salted_join(records, link, "study_id", salt_by)
+    return records.join(link, "study_id")
 
 
 def _entered(records: DataFrame) -> DataFrame:
@@ -56,14 +63,14 @@ def _entered(records: DataFrame) -> DataFrame:
 
 
 def build_subject(demographics: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    j = link_identity(_entered(demographics), final_link, ["ehb_id", "ehb_id_int"])
+    j = link_identity(_entered(demographics), final_link, ["ehb_id", "ehb_id_int"], key_cols)
     j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
     return j.select("id", "study_id", "date_enrolled", "ethnicity", "race", "sex", "given_birth",
                     "num_children", "ehb_id", "ehb_id_int")
 
 
 def build_meal(meals: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    j = link_identity(_entered(meals), final_link, ["ehb_id"])
+    j = link_identity(_entered(meals), final_link, ["ehb_id"], key_cols)
     j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
     return j.select("id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("meal_type"),
                     "meal_description", "healthy", "ehb_id")
@@ -75,7 +82,7 @@ def build_visit(visits: DataFrame, final_link: DataFrame, key_cols: Sequence[str
     The casts run after the status filter and the join, so bad numeric text
     fails the job only in rows that are published.
     """
-    j = link_identity(_entered(visits), final_link, ["ehb_id"])
+    j = link_identity(_entered(visits), final_link, ["ehb_id"], key_cols)
     j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
     return j.select(
         "id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
@@ -98,7 +105,7 @@ def build_visit_medications(visits: DataFrame, final_link: DataFrame, key_cols:
                             option_cols: Sequence[str]) -> DataFrame:
     """All visit records, no status filter: one row per ticked medication and crosswalk row."""
     meds = unpivot_checkboxes(visits, [*key_cols, "study_id", "redcap_event_name"], option_cols, "med_type")
-    j = link_identity(meds, final_link, ["ehb_id"])
+    j = link_identity(meds, final_link, ["ehb_id"], [*key_cols, "_option"])
     j = assign_row_ids(j, [*key_cols, "_option", "_link_id"], "id", "int")
     return j.select("id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
                     "med_type", "ehb_id")

@@ -31,6 +31,7 @@ from tessera.functions.scalars import (
 from tessera.operators.constraints import TableRules, enforce, enforce_unique
 from tessera.operators.graph import transitive_closure
 from tessera.operators.lookup import bounded_broadcast
+from tessera.operators.skew import salted_join
 from tessera.sources.tables import Sources
 
 STUDY = "7316"
@@ -162,7 +163,8 @@ def specimen_rows(src: Sources, study: str = STUDY, as_of_year: int | None = Non
     visits = (src.lab_sample.select("sample_id", "sdg_id")
               .join(src.lab_sample_user.select("sample_id", "u_sd_visit_name"), "sample_id")
               .join(cohort(src, study), "sdg_id"))
-    j = specimen.join(visits, "sample_id")
+    # One pooled visit can hold a large share of all specimens: salt its rows.
+    j = salted_join(specimen, visits, "sample_id", ["aliquot_id"])
     unit = bounded_broadcast(src.lab_unit.select("unit_id", F.col("name").alias("vol_units")))
     j = j.join(unit, "unit_id", "left")
     disposed, available = availability_flags("location_id", "u_alq_status", DISPOSAL_LOCATION)
