@@ -49,8 +49,10 @@ def link_identity(records: DataFrame, final_link: DataFrame, link_cols: Sequence
                   salt_by: Sequence[str] | None = None) -> DataFrame:
     """Inner-join form records to every crosswalk row with ``external_id == study_id``.
 
-    With ``salt_by`` (columns identifying a record), study ids holding a large
-    share of the records are spread over several tasks.
+    Without ``salt_by`` the join is a plain shuffle join whose skewed partitions
+    adaptive execution splits; finding hot study ids up front would parse the
+    pages twice.  With ``salt_by`` (columns identifying a record), study ids
+    holding a large share of the records are salted explicitly.
     """
     link = final_link.select(F.col("id").alias("_link_id"), F.col("external_id").alias("study_id"), *link_cols)
     if salt_by:
@@ -63,14 +65,14 @@ def _entered(records: DataFrame) -> DataFrame:
 
 
 def build_subject(demographics: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    j = link_identity(_entered(demographics), final_link, ["ehb_id", "ehb_id_int"], key_cols)
+    j = link_identity(_entered(demographics), final_link, ["ehb_id", "ehb_id_int"])
     j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
     return j.select("id", "study_id", "date_enrolled", "ethnicity", "race", "sex", "given_birth",
                     "num_children", "ehb_id", "ehb_id_int")
 
 
 def build_meal(meals: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    j = link_identity(_entered(meals), final_link, ["ehb_id"], key_cols)
+    j = link_identity(_entered(meals), final_link, ["ehb_id"])
     j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
     return j.select("id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("meal_type"),
                     "meal_description", "healthy", "ehb_id")
@@ -82,7 +84,7 @@ def build_visit(visits: DataFrame, final_link: DataFrame, key_cols: Sequence[str
     The casts run after the status filter and the join, so bad numeric text
     fails the job only in rows that are published.
     """
-    j = link_identity(_entered(visits), final_link, ["ehb_id"], key_cols)
+    j = link_identity(_entered(visits), final_link, ["ehb_id"])
     j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
     return j.select(
         "id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
@@ -105,7 +107,7 @@ def build_visit_medications(visits: DataFrame, final_link: DataFrame, key_cols:
                             option_cols: Sequence[str]) -> DataFrame:
     """All visit records, no status filter: one row per ticked medication and crosswalk row."""
     meds = unpivot_checkboxes(visits, [*key_cols, "study_id", "redcap_event_name"], option_cols, "med_type")
-    j = link_identity(meds, final_link, ["ehb_id"], [*key_cols, "_option"])
+    j = link_identity(meds, final_link, ["ehb_id"])
     j = assign_row_ids(j, [*key_cols, "_option", "_link_id"], "id", "int")
     return j.select("id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
                     "med_type", "ehb_id")

@@ -164,7 +164,7 @@ def specimen_rows(src: Sources, study: str = STUDY, as_of_year: int | None = Non
               .join(src.lab_sample_user.select("sample_id", "u_sd_visit_name"), "sample_id")
               .join(cohort(src, study), "sdg_id"))
     # One pooled visit can hold a large share of all specimens: salt its rows.
-    j = salted_join(specimen, visits, "sample_id", ["aliquot_id"])
+    j = salted_join(specimen, visits, "sample_id", ["aliquot_id"], detect_on=src.lab_aliquot.select("sample_id"))
     unit = bounded_broadcast(src.lab_unit.select("unit_id", F.col("name").alias("vol_units")))
     j = j.join(unit, "unit_id", "left")
     disposed, available = availability_flags("location_id", "u_alq_status", DISPOSAL_LOCATION)
