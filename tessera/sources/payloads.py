@@ -43,19 +43,19 @@ def _text(obj: Column, key: str) -> Column:
     return F.coalesce(json_field(obj, key), F.lit(""))
 
 
+def _typed_top(body: Column) -> Column:
+    # Fast path: the usual lower-case top-level keys parse straight into one typed struct.
+    return F.from_json(body, f"struct<count:string,subjects:{_OBJECTS}>", _FAILFAST)
+
+
 def _subjects_array(body: Column) -> Column:
-    # Fast path: the usual lower-case top-level keys parse straight into a typed struct.
-    typed = F.from_json(body, f"struct<subjects:{_OBJECTS}>", _FAILFAST)["subjects"]
-    # Fallback for other spellings of "subjects".
-    top = F.from_json(body, _OBJECT, _FAILFAST)
-    generic = F.from_json(json_field(top, "subjects"), _OBJECTS, _FAILFAST)
-    return F.coalesce(typed, generic)
+    top = F.from_json(body, _OBJECT, _FAILFAST)  # fallback for other spellings of the keys
+    return F.coalesce(_typed_top(body)["subjects"], F.from_json(json_field(top, "subjects"), _OBJECTS, _FAILFAST))
 
 
 def _declared_count(body: Column) -> Column:
-    typed = F.from_json(body, "struct<count:string>", _FAILFAST)["count"]
     top = F.from_json(body, _OBJECT, _FAILFAST)
-    raw = F.coalesce(typed, json_field(top, "count"))
+    raw = F.coalesce(_typed_top(body)["count"], json_field(top, "count"))
     return F.coalesce(checked_cast(raw, "bigint", "payload count"), F.lit(0).cast("bigint"))
 
 
