@@ -115,6 +115,7 @@ def run_transform_job(store: TableStore, stop_after: str | None = None) -> list[
     hashed = store.read(HASHED_LINK)
     store.replace({PORTAL_SUBJECT: build_portal_subject(hashed), FINAL_LINK: build_final_link(hashed)})
     _step(stop_after, "link")
+    store.ensure(RUN_LOG, RUN_LOG_SCHEMA)
     store.append(RUN_LOG, spark.range(1).select(F.localtimestamp().alias("etl_datetime")))
     _step(stop_after, "log")
     final = store.read(FINAL_LINK)

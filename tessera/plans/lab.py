@@ -168,7 +168,7 @@ def specimen_rows(src: Sources, study: str = STUDY, as_of_year: int | None = Non
     unit = bounded_broadcast(src.lab_unit.select("unit_id", F.col("name").alias("vol_units")))
     j = j.join(unit, "unit_id", "left")
     disposed, available = availability_flags("location_id", "u_alq_status", DISPOSAL_LOCATION)
-    return j.select(
+    rows = j.select(
         "sdg_id", F.col("name").alias("sample_subject_name"), F.col("u_collection_site").alias("collection_site"),
         universal_id("external_reference", "name").alias("potential_universal_id"),
         F.col("u_sd_visit_name").alias("visit_name"), "aliquot_id",
@@ -187,6 +187,7 @@ def specimen_rows(src: Sources, study: str = STUDY, as_of_year: int | None = Non
         disposed.alias("disposed_flag"), available.alias("available_flag"),
         F.col("u_disposed").alias("disposed"), "location_id",
         parse_rr_date(F.col("u_collect_date_time"), as_of_year).alias("collect_date_time"))
+    return rows.select(*SPECIMEN_COLUMNS)
 
 
 def specimen_rules(length_limits: str = "report") -> TableRules:
