@@ -25,6 +25,7 @@ def test_quoting_and_nulls(spark):
 
 
 def test_final_line_end_optional_and_blank_lines(spark):
+    # Made-up export pages.
     assert parse(spark, ["h1,h2\nx,y"]) == [(1, 1, ["x", "y"])]
     assert parse(spark, ["h1,h2\n\nx,y\n"]) == [(1, 1, ["x", "y"])]
     assert parse(spark, ["h1,h2\n"]) == []
@@ -52,6 +53,7 @@ def test_pages_match_python_csv(spark, sf01):
 
 
 def test_form_columns(spark):
+    # A made-up data dictionary with a checkbox field and legacy form names.
     d = spark.createDataFrame([
         ("p", "visits", "height", 1, None), ("p", "visits", "meds", 2, 3), ("p", "visits", "meds", 2, 3),
         ("p", "household", "size", 1, None), ("p", "labs_old", "crp", 1, None), ("p", "OLD_labs", "crp", 1, None),
@@ -65,6 +67,7 @@ def test_form_columns(spark):
 
 
 def test_form_name_in_two_projects_fails(spark):
+    # A made-up dictionary defining one form name in two projects.
     d = spark.createDataFrame([("p1", "f", "a", 1, None), ("p2", "f", "a", 1, None)],
                               "project string, form_name string, field_name string, position int, n_options int")
     with pytest.raises(Exception, match="two projects"):

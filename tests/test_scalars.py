@@ -18,6 +18,7 @@ def test_pseudonym_and_research_id(spark):
 
 
 def test_universal_id(spark):
+    # Made-up lab references and subject names.
     df = spark.createDataFrame([("0", "SUBJ-1"), ("123", "n"), ("12345678901234567890", "n"), (None, "n"),
                                 ("a b", "n")], "ref string, name string")
     got = [r[0] for r in df.select(S.universal_id("ref", "name")).collect()]
@@ -25,6 +26,7 @@ def test_universal_id(spark):
 
 
 def test_concat_and_flags(spark):
+    # Made-up descriptions, labels and locations.
     assert one(spark, lambda c: S.concat_null_as_empty(F.lit("Blood"), c), None) == "Blood "
     assert one(spark, lambda c: S.concat_null_as_empty(c, c), None) == " "
     df = spark.createDataFrame([("No",), ("Yes",), (None,)], "v string")
@@ -36,6 +38,7 @@ def test_concat_and_flags(spark):
 
 
 def test_rr_dates(spark):
+    # Made-up collection date texts.
     df = spark.createDataFrame([("05-JAN-49",), ("5-jan-50",), ("05-JAN-1949",), ("05-Jan-14",), (None,)],
                                "v string")
     got = [r[0] for r in df.select(S.parse_rr_date("v", 2025)).collect()]
