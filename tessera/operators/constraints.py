@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,15 +62,14 @@ def enforce(df: DataFrame, rules: TableRules) -> DataFrame:
 def enforce_unique(df: DataFrame, rules: TableRules) -> DataFrame:
     """Fail when a key value repeats.
 
-    The repeats are counted over the key column alone (a narrow aggregation fed
-    to the guard as a scalar subquery), so the wide rows are not shuffled by key.
+    One shuffle of the rows by key: a windowed count per key feeds the guard.
+    (Counting the key column in a separate subquery would instead recompute
+    every join that produced the rows.)
     """
-    checks = []
     for key in rules.unique:
-        repeats = (df.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
-                   .where(F.col("count") > 1).agg(F.count(F.lit(1))).scalar())
-        checks.append((repeats > 0, f"{rules.table_name}.{key} repeats"))
-    return guard(df, checks)
+        counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        df = guard(counted, [(F.col("_key_rows") > 1, f"{rules.table_name}.{key} repeats")]).drop("_key_rows")
+    return df
 
 
 def violation_report(df: DataFrame, rules: TableRules) -> DataFrame:
