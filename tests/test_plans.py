@@ -22,3 +22,13 @@ def test_no_cartesian_product_or_row_udf(spark, sf001, query):
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(lab.lab_visits(spark, sf001))
     assert "PushedFilters: [IsNotNull(u_sd_study_name), EqualTo(u_sd_study_name,7316)" in text
+
+
+def test_bounded_broadcast_checks_size(spark, sf001):
+    from tessera.operators.lookup import bounded_broadcast
+    small = spark.read.parquet(f"{sf001}/lab_unit.parquet")
+    assert "broadcast" in bounded_broadcast(small)._jdf.queryExecution().analyzed().toString().lower()
+    big = spark.read.parquet(f"{sf001}/lab_aliquot.parquet")
+    assert "broadcast" not in bounded_broadcast(big, max_file_bytes=100)._jdf.queryExecution().analyzed().toString().lower()
+    rows = spark.range(10)
+    assert "broadcast" not in bounded_broadcast(rows, max_rows=5)._jdf.queryExecution().analyzed().toString().lower()
