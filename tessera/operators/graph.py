@@ -1,13 +1,15 @@
 """Iterative graph operators on DataFrames: connected components and transitive closure.
 
-Both loop on the driver over *iterations*, never over data: every iteration is
-a few joins and aggregations, and its result is checkpointed to the session's
+Both loop on the driver over *rounds*, never over data: every round is a few
+joins and aggregations, and its result is checkpointed to the session's
 checkpoint folder so that lineage stays short and a lost executor recomputes
-one iteration only.
+one round only.  Neither has a limit on rounds: both end when nothing changes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,56 +23,71 @@ def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
     return df.cache()
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, checkpoint: bool = True,
-                         max_iterations: int = 1000) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and order-free hash sums of an edge table, to see whether a round changed it."""
+    h = F.xxhash64("node", "component")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF)))).first())
+
+
+def edge_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """Smallest reachable node of every node that has an edge in ``edges(a, b)``.
+
+    Alternates two star steps: every node first hands its larger neighbours to
+    its smallest neighbour, then its smaller ones.  That halves path lengths
+    like pointer jumping does, so a chain of n nodes needs about log n rounds.
+    Rows with a null end and self links are ignored.  Returns ``(node, component)``.
+    """
+    stars = _cut(edges.where(F.col("a") != F.col("b"))
+                 .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
+                 .distinct(), checkpoint)
+    before = _fingerprint(stars)
+    while before[0]:
+        both = stars.unionByName(stars.select(F.col("component").alias("node"), F.col("node").alias("component")))
+        smallest = both.groupBy("node").agg(F.min("component").alias("m"))
+        handed = (both.where(F.col("component") > F.col("node")).join(smallest, "node")
+                  .select(F.col("component").alias("node"), F.least("node", "m").alias("component")).distinct())
+        root = handed.groupBy("node").agg(F.min("component").alias("m"))
+        stars = _cut(handed.join(root, "node").where(F.col("component") != F.col("m"))
+                     .select(F.col("component").alias("node"), F.col("m").alias("component"))
+                     .unionByName(root.select("node", F.col("m").alias("component"))).distinct(), checkpoint)
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    roots = stars.select(F.col("component").alias("node"), "component").distinct()
+    return stars.unionByName(roots)
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes(node)`` lists the nodes; ``memberships(node, group)`` says that a
-    node belongs to a group, and all nodes of a group are connected.  Groups
-    are kept as hubs (node -> group -> node) instead of expanding every pair of
-    members, so a group holding a third of all nodes costs linear work.
-    Labels propagate as minima through the hubs until nothing changes.
+    node belongs to a group, and all nodes of a group are connected.  A group
+    becomes a star around its smallest member instead of every pair of members,
+    so a group holding a third of all nodes costs linear work.
     Returns ``(node, component)``.
     """
-    labels = _cut(nodes.select("node", F.col("node").alias("component")).distinct(), checkpoint)
-    member = memberships.select("node", "group")
-    for _ in range(max_iterations):
-        group_label = (member.join(labels, "node")
-                       .groupBy("group").agg(F.min("component").alias("glabel")))
-        candidate = (member.join(group_label, "group")
-                     .groupBy("node").agg(F.min("glabel").alias("cand")))
-        updated = (labels.join(candidate, "node", "left")
-                   .select("node", F.least(F.col("component"), F.coalesce(F.col("cand"), F.col("component")))
-                           .alias("component"),
-                           (F.col("cand") < F.col("component")).alias("_changed")))
-        updated = _cut(updated, checkpoint)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} iterations")
-
-
-def transitive_closure(edges: DataFrame, checkpoint: bool = True, max_depth: int = 100000) -> DataFrame:
-    """All (node, ancestor, depth) reachable over ``edges(src, dst)``, depth = shortest path.
-
-    Breadth-first: each round extends the newest frontier by one edge and keeps
+    hubs = memberships.groupBy("group").agg(F.min("node").alias("b"))
+    labels = edge_components(memberships.join(hubs, "group").select(F.col("node").alias("a"), "b"), checkpoint)
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def transitive_closure(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """All (src, dst, depth) reachable over ``edges(src, dst)``, depth = shortest path.
+
+    Breadth-first: each round extends the newest pairs by one edge and keeps
     only pairs not seen before, so the first depth found is the shortest and
-    cycles end once their pairs are known.  Returns ``(src, dst, depth)``.
+    cycles end once their pairs are known.  Each round writes only its own new
+    pairs; the rounds are put together at the end.
     """
-    e = edges.select("src", "dst").distinct()
-    e = _cut(e, checkpoint)
-    reached = _cut(e.select("src", "dst", F.lit(1).alias("depth")), checkpoint)
-    frontier = reached
-    depth = 1
-    while depth < max_depth:
-        depth += 1
-        step = (frontier.alias("f").join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
+    e = _cut(edges.select("src", "dst").distinct(), checkpoint)
+    rounds = [e.withColumn("depth", F.lit(1))]
+    while True:
+        step = (rounds[-1].alias("f").join(e.alias("e"), F.col("f.dst") == F.col("e.src"))
                 .select(F.col("f.src").alias("src"), F.col("e.dst").alias("dst")).distinct())
-        new = step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti")
-        new = _cut(new.withColumn("depth", F.lit(depth)), checkpoint)
-        if new.limit(1).count() == 0:
-            return reached
-        reached = _cut(reached.unionByName(new), checkpoint)
-        frontier = new
-    raise RuntimeError(f"closure deeper than {max_depth}")
+        seen = reduce(DataFrame.unionByName, rounds).select("src", "dst")
+        new = _cut(step.join(seen, ["src", "dst"], "left_anti").withColumn("depth", F.lit(len(rounds) + 1)), checkpoint)
+        if new.isEmpty():
+            return reduce(DataFrame.unionByName, rounds)
+        rounds.append(new)
