@@ -15,10 +15,11 @@ classes only, which makes the result exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,62 +41,98 @@ SKETCH_AGREES = 8
 NEEDED_BITS = 23
 
 
-class WordHashes(dict):
-    """Hashes of words, kept for those seen before."""
+SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+BASE = 0x9E3779B97F4A7C15
+BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+LISTED_BITS = 24
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-
-WORDS = WordHashes()
+@lru_cache(1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse modulo 2**64."""
+    found = []
+    for base in (BASE, pow(BASE, -1, 1 << 64)):
+        power = np.full(1 << bits, base, np.uint64)
+        power[0] = 1
+        found.append(np.multiply.accumulate(power))
+    return tuple(found)
 
 
 def mix(x: np.ndarray, order: int) -> np.ndarray:
     """A different shuffle of 64-bit numbers for each order."""
-    x = (x ^ np.uint64(order * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ np.uint64(order * BASE & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(29)
     x *= np.uint64(0x94D049BB133111EB)
-    return x ^ x >> np.uint64(32)
+    x ^= x >> np.uint64(32)
+    return x
 
 
-def shingles(text: str, size: int) -> np.ndarray:
-    """Sorted hashes of the distinct runs of ``size`` words; a shorter text is one run.
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, one text after the other, and where each text's words end.
 
     Words are runs of characters other than ASCII white space, A to Z in lower case.
+    A word's hash is a difference of running sums, so all are computed together.
     """
-    words = text.encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(WORDS.__getitem__, words), np.uint64, len(words))
-    size = min(size, len(words))
-    runs = hashes[:len(hashes) - size + 1]
-    for k in range(1, size):
-        runs = mix(runs, 1) + hashes[k:len(hashes) - size + 1 + k]
-    return np.unique(mix(runs, size))
-
-
-def first_shingles(found: np.ndarray, order: int, least: int, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The shingles of a set that a similar set must share one of, in the given order of all shingles."""
-    number = len(found) - -(-least * len(found) // 100) + 1
-    place = mix(found, order + 2) >> np.uint64(20)
-    names, counts = frequent
-    if len(names):
-        at = np.minimum(np.searchsorted(names, found), len(names) - 1)
-        place |= np.where(names[at] == found, counts[at], np.uint64(0)) << np.uint64(44)
-    return found[np.argsort(place, kind="stable")[:number]]
-
-
-def frequent_shingles(rows: DataFrame, size: int, most: int = FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    parts = [t.encode().lower() for t in texts]
+    data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[data])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    power, inverse = _powers(max(21, len(data).bit_length()))
+    sums = np.cumsum(BYTES[data] * power[:len(data)])
+    found = mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts], 0)
+    return found, np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts]))
+
+
+def shingles(texts: list[str], size: int) -> list[np.ndarray]:
+    """For each text, sorted hashes of its distinct runs of ``size`` words; a shorter text is one run."""
+    hashes, ends = word_hashes(texts)
+    factors = [np.uint64(pow(BASE, 3 + 2 * k, 1 << 64)) for k in range(size)]
+    runs = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        runs += hashes[k:k + len(runs)] * factors[k]
+    runs = mix(runs, size)
+    found, start = [], 0
+    for end in ends.tolist():
+        if end - start >= size:
+            found.append(np.unique(runs[start:end - size + 1]))
+        else:
+            words = hashes[start:end]
+            found.append(mix((words * np.array(factors[:len(words)], np.uint64)).sum(keepdims=True), len(words)) if len(words) else words)
+        start = end
+    return found
+
+
+@dataclass
+class FrequentShingles:
+    """Sorted shingles with their counts, and which first bits occur among them."""
+
+    names: np.ndarray
+    counts: np.ndarray
+
+    def __post_init__(self):
+        self.listed = np.zeros(1 << LISTED_BITS, bool)
+        self.listed[self.names >> np.uint64(64 - LISTED_BITS)] = True
+
+    def first(self, found: np.ndarray, order: int, least: int) -> np.ndarray:
+        """The shingles of a set that a similar set must share one of, in the given order of all shingles."""
+        number = len(found) - -(-least * len(found) // 100) + 1
+        place = mix(found, order + 2) >> np.uint64(20)
+        often = np.flatnonzero(self.listed[found >> np.uint64(64 - LISTED_BITS)])
+        at = np.minimum(np.searchsorted(self.names, found[often]), len(self.names) - 1)
+        same = self.names[at] == found[often] if len(self.names) else at < 0
+        place[often[same]] |= self.counts[at[same]] << np.uint64(44)
+        first = np.flatnonzero(place <= np.partition(place, number - 1)[number - 1])
+        return found[first[np.argsort(place[first], kind="stable")]]
+
+
+def frequent_shingles(rows: DataFrame, size: int, most: int = FREQUENT) -> FrequentShingles:
     """Shingles that occur in many documents, and about how many."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
         for frame in frames:
-            for text in frame.text:
-                held.append(shingles(text, size))
-                n += len(held[-1])
+            for a, b in slices(frame.text):
+                held += shingles(frame.text.iloc[a:b].tolist(), size)
+                n += sum(map(len, held[a - b:]))
                 if n > COUNTED:
                     yield repeated(held)
                     held, n = [], 0
@@ -110,7 +147,7 @@ def frequent_shingles(rows: DataFrame, size: int, most: int = FREQUENT) -> tuple
              .orderBy(F.desc("n"), "shingle").limit(most).toPandas())
     names = found.shingle.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(names)
-    return names[order], np.minimum(found.n.to_numpy(np.int64), (1 << 20) - 1).astype(np.uint64)[order]
+    return FrequentShingles(names[order], np.minimum(found.n.to_numpy(np.int64), (1 << 20) - 1).astype(np.uint64)[order])
 
 
 def needed_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -135,26 +172,25 @@ def needed_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.where(needed(bit))
 
 
-def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int, frequent) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose sets are similar enough."""
+def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int, frequent=None) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose sets are similar enough.
+
+    With ``frequent``, pairs must first share a leading shingle under every further order.
+    """
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            known: dict[int, tuple] = {}
-
-            def of(name: int, text: str) -> tuple:
-                if name not in known:
-                    found = shingles(text, size)
-                    known[name] = found, [first_shingles(found, k, least, frequent.value) for k in range(1, ORDERS)]
-                return known[name]
-
-            keep = []
-            for a, b, text_a, text_b in zip(frame.a, frame.b, frame.text_a, frame.text_b):
-                (x, first_x), (y, first_y) = of(a, text_a), of(b, text_b)
-                both = 0
-                if all(len(np.intersect1d(p, q, True)) for p, q in zip(first_x, first_y)):
-                    both = len(np.intersect1d(x, y, True))
-                keep.append(both > 0 and 100 * both >= least * (len(x) + len(y) - both))
-            yield frame.loc[keep, ["a", "b"]]
+            texts = dict(zip(frame.a, frame.text_a)) | dict(zip(frame.b, frame.text_b))
+            names, known = list(texts), {}
+            for i, j in slices(pd.Series(texts.values(), dtype=object)):
+                known |= zip(names[i:j], shingles([texts[n] for n in names[i:j]], size))
+            keep = np.ones(len(frame), bool)
+            for k in range(1, ORDERS if frequent else 1):
+                left = set(frame.a[keep]) | set(frame.b[keep])
+                first = {n: frequent.value.first(known[n], k, least) for n in left}
+                keep[keep] = [bool(len(np.intersect1d(first[a], first[b], True))) for a, b in zip(frame.a[keep], frame.b[keep])]
+            both = np.array([len(np.intersect1d(known[a], known[b], True)) if k else 0 for a, b, k in zip(frame.a, frame.b, keep)])
+            sizes = np.array([len(known[a]) + len(known[b]) for a, b in zip(frame.a, frame.b)])
+            yield frame.loc[(both > 0) & (100 * both >= least * (sizes - both)), ["a", "b"]]
 
     pairs = pairs.checkpoint()
     texts = needed_rows(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")))
@@ -178,15 +214,13 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(rows, size))
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        factors = np.random.default_rng(2).integers(1 << 62, 1 << 63, SKETCH, np.uint64) | np.uint64(1)
         for frame in frames:
             out = []
-            for text in frame.text:
-                found = shingles(text, size)
-                some = len(found) > 0
-                marks = [mix(found, k + 100).min() for k in range(SKETCH)] if some else []
-                out.append((len(found), int(found.sum().view(np.int64)) if some else 0,
-                            int(np.bitwise_xor.reduce(mix(found, 99)).view(np.int64)) if some else 0,
-                            np.array(marks, np.uint64).view(np.int64)))
+            for found in (f for a, b in slices(frame.text) for f in shingles(frame.text.iloc[a:b].tolist(), size)):
+                marks = [(found * factor).min() for factor in factors] if len(found) else []
+                out.append((len(found), int(found.sum(dtype=np.uint64).view(np.int64)),
+                            int(np.bitwise_xor.reduce(mix(found, 99)).view(np.int64)), np.array(marks, np.uint64).view(np.int64)))
             part = pd.DataFrame(out, columns=["n", "total", "parity", "sketch"])
             part.insert(0, "id", frame.id.array)
             yield part
@@ -202,16 +236,16 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
     hubs = marks.groupBy("k", "mark").agg(F.min(F.struct("id", "sketch")).alias("hub"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     agree = F.aggregate(F.zip_with("sketch", "hub.sketch", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     stars = (marks.join(hubs, ["k", "mark"]).where((F.col("id") != F.col("hub.id")) & (agree >= SKETCH_AGREES))
-             .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct())
-    near = linked(stars, rows, size, least, shared)
+             .groupBy(F.col("id").alias("a")).agg(F.max_by("hub.id", F.struct(agree, "hub.id")).alias("b")))
+    near = linked(stars, rows, size, least)
     classes = edge_components(near)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for a, b in slices(frame.text, 5_000_000):
+            for a, b in slices(frame.text):
                 part = frame.iloc[a:b]
-                sets = [shingles(t, size) for t in part.text]
-                first = [first_shingles(s, 0, least, shared.value) if len(s) else s for s in sets]
+                sets = shingles(part.text.tolist(), size)
+                first = [shared.value.first(s, 0, least) if len(s) else s for s in sets]
                 n = [len(f) for f in first]
                 yield pd.DataFrame({"token": np.concatenate(first).view(np.int64), "id": np.repeat(part.id.to_numpy(np.int64), n),
                                     "place": np.concatenate([np.arange(k, dtype=np.int32) for k in n]),
@@ -219,7 +253,10 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
 
     postings = (rows.where(F.col("id").isNotNull()).mapInPandas(index, "token long, id long, place int, n int")
                 .repartition("token"))
-    several = postings.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where(F.col("low") < F.col("high"))
+    # Uses every column, so that it reads the same shuffle as the join below.
+    several = (postings.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("place").alias("place"),
+                                             F.min("n").alias("n"))
+               .where((F.col("low") < F.col("high")) & (F.col("place") < F.col("n"))))
     same = copies.withColumnRenamed("a", "id").withColumnRenamed("b", "first")
     open_ = (postings.join(several.select("token"), "token")
              .join(same.where(F.col("id") == F.col("first")).select("id"), "id")  # one document of equal sets
