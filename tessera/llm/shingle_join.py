@@ -251,9 +251,9 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
                                     "place": np.concatenate([np.arange(k, dtype=np.int32) for k in n]),
                                     "n": np.repeat(np.array([len(s) for s in sets], np.int32), n)})
 
+    # The count below uses every column and all have values, so that it reads the same shuffle as the join.
     postings = (rows.where(F.col("id").isNotNull()).mapInPandas(index, "token long, id long, place int, n int")
-                .repartition("token"))
-    # Uses every column, so that it reads the same shuffle as the join below.
+                .where(F.col("token").isNotNull() & F.col("id").isNotNull()).repartition("token"))
     several = (postings.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("place").alias("place"),
                                              F.min("n").alias("n"))
                .where((F.col("low") < F.col("high")) & (F.col("place") < F.col("n"))))
