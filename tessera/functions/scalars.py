@@ -80,10 +80,15 @@ def availability_flags(location_id: Column | str, alq_status: Column | str,
     return disposed, available
 
 
+# A decimal number as text; without the type letters that a cast would take, such as 12.5f.
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+
+
 def checked_cast(c: Column | str, type_name: str, what: str) -> Column:
     """Cast text to ``type_name``; non-NULL text that does not parse fails the job."""
     src = _col(c)
-    cast = src.try_cast(type_name)
+    text = F.when(F.trim(src).rlike(NUMBER_PATTERN), src) if type_name in ("double", "float") else src
+    cast = text.try_cast(type_name)
     return fail_when(src.isNotNull() & cast.isNull(),
                      F.concat(F.lit(f"{what}: not a valid {type_name}: "), src), cast)
 
@@ -92,7 +97,7 @@ def checked_date(c: Column | str, what: str, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse text as a date with ``fmt``; non-NULL text that does not parse fails the job."""
     src = _col(c)
     if fmt == "yyyy-MM-dd":
-        parsed = F.when(src.rlike(r"^\d{4}-\d{2}-\d{2}$"), src).try_cast("date")
+        parsed = F.when(src.rlike(r"^\d{4}-\d{2}-\d{2}\z"), src).try_cast("date")
     else:
         parsed = F.try_to_date(src, fmt)
     return fail_when(src.isNotNull() & parsed.isNull(),
@@ -102,7 +107,7 @@ def checked_date(c: Column | str, what: str, fmt: str = "yyyy-MM-dd") -> Column:
 def checked_timestamp_ntz(c: Column | str, what: str) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS[.ffffff]`` text as a zone-less timestamp, failing on bad text."""
     src = _col(c)
-    ok = src.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    ok = src.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z")
     parsed = F.when(ok, src).try_cast("timestamp_ntz")
     return fail_when(src.isNull() | parsed.isNull(),
                      F.concat(F.lit(f"{what}: not a timestamp: "), F.coalesce(src, F.lit("NULL"))),

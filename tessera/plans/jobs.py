@@ -70,7 +70,7 @@ def _counts(spark: SparkSession, store: TableStore, names: list[str]) -> DataFra
 # --- staging ------------------------------------------------------------------------------------
 
 def stage_identity(store: TableStore, payloads: DataFrame) -> list[str]:
-    store.replace({RAW_LINK: build_stage_link(payloads)})
+    store.replace({RAW_LINK: build_stage_link(payloads), LINK_PAGES: payloads.select("payload_id", "fetched_at")})
     return [RAW_LINK]
 
 
@@ -132,8 +132,9 @@ def run_transform_job(store: TableStore, stop_after: str | None = None) -> list[
 
 
 def run_cleanup_job(store: TableStore, remove_own_data: bool = False) -> dict[str, bool]:
-    """Unpublish the two identifying crosswalk tables; safe to repeat."""
-    return store.drop([RAW_LINK, HASHED_LINK], remove_own_data=remove_own_data)
+    """Unpublish the two identifying crosswalk tables, and the page log with them; safe to repeat."""
+    dropped = store.drop([RAW_LINK, HASHED_LINK, LINK_PAGES], remove_own_data=remove_own_data)
+    return {n: dropped[n] for n in (RAW_LINK, HASHED_LINK)}
 
 
 def run_etl_job(spark: SparkSession, source_dir: str, store: TableStore, stop_after: str | None = None) -> list[str]:
@@ -191,13 +192,19 @@ def merge_specimens(existing: DataFrame, snapshot: DataFrame) -> DataFrame:
     return LB.order_specimens(kept.unionByName(snapshot.select(*existing.columns)))
 
 
-def merge_specimen_snapshot(spark: SparkSession, source_dir: str, store: TableStore) -> None:
+def merge_specimen_snapshot(spark: SparkSession, source_dir: str, store: TableStore,
+                            length_limits: str = "report") -> None:
+    """Upsert the lab's current specimens; a merged table that breaks a staging rule is not published."""
     snapshot = LB.specimen_rows(Sources(spark, source_dir))
+
+    def validate(written: dict[str, DataFrame]) -> None:
+        check_or_raise([violation_report(written[LB.SPECIMEN_TABLE], LB.specimen_rules(length_limits))])
+
     if not store.exists(LB.SPECIMEN_TABLE):
-        store.replace({LB.SPECIMEN_TABLE: LB.order_specimens(snapshot)})
+        store.replace({LB.SPECIMEN_TABLE: LB.order_specimens(snapshot)}, validate=validate)
         return
     # The merged table goes to a new data folder, so it never overwrites what it reads.
-    store.replace({LB.SPECIMEN_TABLE: merge_specimens(store.read(LB.SPECIMEN_TABLE), snapshot)})
+    store.replace({LB.SPECIMEN_TABLE: merge_specimens(store.read(LB.SPECIMEN_TABLE), snapshot)}, validate=validate)
 
 
 # --- incremental crosswalk ----------------------------------------------------------------------
@@ -206,10 +213,11 @@ def refresh_link(store: TableStore, payloads: DataFrame) -> int:
     """Append crosswalk rows of pages not applied before; ids continue after the current maximum.
 
     Applied pages are tracked by ``payload_id`` in a side table, committed
-    together with the new rows, so a rerun never applies a page twice.
+    together with the rows by staging and by every refresh, so a page is never
+    applied twice.  Without a crosswalk, as after a cleanup, all pages are new.
     """
     spark = store.spark
-    if store.exists(LINK_PAGES):
+    if store.exists(RAW_LINK):
         applied = store.read(LINK_PAGES).select("payload_id")
         offset = store.read(RAW_LINK).agg(F.max("id")).first()[0] or 0
     else:
@@ -246,7 +254,7 @@ def run_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _fresh_store(spark, "cleanup")
     stage_identity(store, read_source(spark, source_dir, "link_payloads"))
     store.replace({HASHED_LINK: build_hashed_link(store.read(RAW_LINK))})
-    dropped = run_cleanup_job(store)
+    dropped = run_cleanup_job(store, remove_own_data=True)
     return spark.createDataFrame(sorted(dropped.items()), "table_name string, dropped boolean")
 
 
@@ -262,7 +270,7 @@ def run_etl_restart(spark: SparkSession, source_dir: str, stop_after: str = "log
         run_etl_job(spark, source_dir, store, stop_after=stop_after)
     except JobStopped:
         pass
-    return _counts(spark, store, run_etl_job(spark, source_dir, TableStore(spark, store.root)))
+    return _counts(spark, store, run_etl_job(spark, source_dir, TableStore(spark, store.root, store.run_id)))
 
 
 def run_lab_staging(spark: SparkSession, source_dir: str) -> DataFrame:

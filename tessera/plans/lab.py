@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import (
+    NUMBER_PATTERN,
     availability_flags,
     checked_cast,
     concat_null_as_empty,
@@ -191,7 +192,7 @@ def specimen_rows(src: Sources, study: str = STUDY, as_of_year: int | None = Non
 
 
 def specimen_rules(length_limits: str = "report") -> TableRules:
-    """Specimen staging rules; with ``length_limits="report"`` text limits are reported, not fatal.
+    """Specimen staging rules; with ``length_limits="report"`` long draw notes are reported, not fatal.
 
     The lab database holds free-text draw notes longer than the staging
     table's limit in a small share of kept specimens, so a strict load could
@@ -201,7 +202,7 @@ def specimen_rules(length_limits: str = "report") -> TableRules:
     if length_limits == "fail":
         return SPECIMEN_RULES
     if length_limits == "report":
-        return replace(SPECIMEN_RULES, max_length={})
+        return replace(SPECIMEN_RULES, max_length={c: n for c, n in SPECIMEN_RULES.max_length.items() if c != "draw_note"})
     raise ValueError(f"length_limits must be 'fail' or 'report', not {length_limits!r}")
 
 
@@ -343,9 +344,6 @@ def build_lineage_audit(src: Sources) -> DataFrame:
             .where(F.col("issue").isNotNull()))
 
 
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-
-
 def build_volume_audit(src: Sources) -> DataFrame:
     au = src.lab_aliquot_user.select("aliquot_id", "u_volume_received", "u_vol_remain", "u_conc")
     cols = ("u_volume_received", "u_vol_remain", "u_conc")

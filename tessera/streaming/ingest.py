@@ -4,8 +4,8 @@ Both keep their progress in a checkpoint folder on the shared file system, so
 a restarted query resumes where it stopped, and both write through
 ``foreachBatch`` in a way that makes a replayed micro-batch harmless:
 
-* the crosswalk stream writes each batch to a folder named by its batch id,
-  replacing that folder on replay, so a page is applied exactly once;
+* the crosswalk stream publishes each batch in one commit that records the
+  batch number, so readers see whole batches and a page is applied exactly once;
 * the arrivals stream keeps running counts in Spark's state store (no
   watermark, so late rows still update their day) and upserts each batch's
   changed groups into a small published result table.
@@ -26,6 +26,7 @@ from tessera.sources.tables import table_path
 
 LINK_STREAM_COLUMNS = ("ehb_id", "external_system_id", "external_id", "organization_id",
                        "organization_subject_id", "dob", "created", "payload_id")
+LINK_STREAM_TABLE = "streamed_links"
 ARRIVALS_TABLE = "specimen_arrivals"
 ARRIVAL_KEYS = ("day", "unit_id")
 
@@ -44,15 +45,15 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def start_link_ingest(spark: SparkSession, pages_path: str, target: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Decode landed pages as they arrive and append their crosswalk rows to ``target``."""
+def start_link_ingest(spark: SparkSession, pages_path: str, store: TableStore, checkpoint: str,
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Decode landed pages as they arrive and append their crosswalk rows to the published table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = crosswalk_rows(batch).select(*LINK_STREAM_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        store.publish(append={LINK_STREAM_TABLE: rows}, mark=(checkpoint, batch_id))
 
-    writer = (read_stream(spark, pages_path).writeStream.foreachBatch(write_batch)
+    writer = (read_stream(spark, pages_path, max_files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -97,9 +98,9 @@ def start_arrivals(spark: SparkSession, aliquot_path: str, store: TableStore, ch
 
 def link_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     base = scratch_path(spark, "link-stream")
-    q = start_link_ingest(spark, table_path(source_dir, "link_payloads"), f"{base}/crosswalk", f"{base}/checkpoint")
-    q.awaitTermination()
-    return spark.read.parquet(f"{base}/crosswalk").select(*LINK_STREAM_COLUMNS)
+    store = TableStore(spark, f"{base}/tables")
+    start_link_ingest(spark, table_path(source_dir, "link_payloads"), store, f"{base}/checkpoint").awaitTermination()
+    return store.read(LINK_STREAM_TABLE).select(*LINK_STREAM_COLUMNS)
 
 
 def specimen_arrivals_stream(spark: SparkSession, source_dir: str) -> DataFrame:

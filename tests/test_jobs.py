@@ -53,3 +53,55 @@ def test_incremental_refresh_applies_pages_once(spark, sf001):
     rows = jobs.incremental_link_refresh(spark, sf001).collect()
     assert len(rows) == identity.stage_link(spark, sf001).count()
     assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_refresh_of_a_staged_crosswalk_equals_a_full_build(spark, sf001):
+    from pyspark.sql import functions as F
+    from tessera.sources.tables import read_source
+    pages = read_source(spark, sf001, "link_payloads")
+    full = sorted(tuple(r)[1:] for r in identity.stage_link(spark, sf001).collect())
+    store = TableStore(spark, scratch_path(spark, "test-refresh"))
+    jobs.stage_identity(store, pages.where(F.col("payload_id") % 2 == 0))
+    for _ in range(2):
+        jobs.refresh_link(store, pages)
+        rows = store.read(jobs.RAW_LINK).collect()
+        assert sorted(tuple(r)[1:] for r in rows) == full
+        assert sorted(r.id for r in rows) == list(range(1, len(full) + 1))
+    jobs.run_cleanup_job(store)
+    jobs.refresh_link(store, pages)
+    assert store.count(jobs.RAW_LINK) == len(full)
+
+
+def test_interleaved_jobs_keep_both_tables_and_failures_leave_no_folder(spark, tmp_path):
+    root = str(tmp_path)
+    one, two = TableStore(spark, root), TableStore(spark, root)
+    one.replace({"a": spark.range(1)}, validate=lambda written: two.replace({"b": spark.range(2)}))
+    latest, stale = one._latest, [one._latest()]
+    two.replace({"c": spark.range(3)})
+    one._latest = lambda: stale.pop() if stale else latest()  # read before the other job's commit
+    one.replace({"d": spark.range(4)})
+    assert {n: two.count(n) for n in two.tables()} == {"a": 1, "b": 2, "c": 3, "d": 4}
+    with pytest.raises(Exception):
+        one.replace({"bad": spark.range(1).selectExpr("raise_error('broken') AS x")})
+    assert not list(tmp_path.glob("bad/*"))
+
+
+def test_cleanup_leaves_no_identifying_files(spark, sf001):
+    import glob
+    store = TableStore(spark, scratch_path(spark, "test-erase"))
+    with pytest.raises(jobs.JobStopped):
+        jobs.run_etl_job(spark, sf001, store, stop_after="log")
+    again = TableStore(spark, store.root, store.run_id)
+    jobs.run_etl_job(spark, sf001, again)
+    root = store.root.removeprefix("file:")
+    assert glob.glob(f"{root}/{jobs.FINAL_LINK}/*")
+    assert not [f for n in (jobs.RAW_LINK, jobs.HASHED_LINK) for f in glob.glob(f"{root}/{n}/*")]
+
+
+def test_merge_with_repeated_name_publishes_nothing(spark, sf001, odd):
+    store = TableStore(spark, scratch_path(spark, "test-merge"))
+    jobs.merge_specimen_snapshot(spark, sf001, store)
+    before = store.tables()
+    with pytest.raises(ConstraintViolation):
+        jobs.merge_specimen_snapshot(spark, odd, store)
+    assert store.tables() == before

@@ -67,3 +67,13 @@ def test_checked_timestamp(spark):
     assert got == datetime.datetime(2016, 9, 3, 3, 39, 57)
     with pytest.raises(Exception, match="not a timestamp"):
         one(spark, lambda c: S.checked_timestamp_ntz(c, "t"), "")
+
+
+def test_numbers_with_type_letters_fail(spark):
+    import pytest
+    from tessera.functions.scalars import checked_cast
+    good = spark.createDataFrame([("1e3",), (" 12.5",), (None,)], "x string")
+    assert [r.n for r in good.select(checked_cast("x", "double", "x").alias("n")).collect()] == [1000.0, 12.5, None]
+    for text in ("12.5f", "7d", "NaN", "1\n2"):
+        with pytest.raises(Exception, match="not a valid double"):
+            spark.createDataFrame([(text,)], "x string").select(checked_cast("x", "double", "x")).collect()

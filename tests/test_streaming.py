@@ -26,22 +26,57 @@ def test_identity_landing_replays_every_page(spark, sf001):
     assert got == want
 
 
-def test_paged_fetch_stops_at_last_page(spark):
-    from tessera.sources.fetch import fetch_paged
-    # Made-up service: key k has k pages.
-    keys = spark.createDataFrame([(1,), (3,)], "k bigint")
-    got = sorted((r.k, r.page) for r in fetch_paged(keys, ["k"], lambda rec, p: "x" if p < rec["k"] else None).collect())
-    assert got == [(1, 0), (3, 0), (3, 1), (3, 2)]
+def test_parents_are_listed_once_and_pages_are_spread(spark, tmp_path):
+    import uuid
+    from tessera.session import scratch_path
+    from tessera.sources.fetch import fetch_paged, land, list_children
+    calls = str(tmp_path)
+
+    def children(rec):  # made-up service: parent p has the children p and p + 10
+        open(f"{calls}/{rec['p']}-{uuid.uuid4()}", "w").close()
+        return [rec["p"], rec["p"] + 10]
 
+    base = scratch_path(spark, "test-fetch")
+    parents = spark.createDataFrame([(1,), (2,), (2,), (3,)], "p bigint")
+    keys = land(list_children(parents, ["p"], "k", children), f"{base}/keys")
+    # Child k has k pages; page 1 is missing and page 2 was landed twice.
+    pages = fetch_paged(keys, ["k"], lambda rec: rec["k"], lambda rec, n: ["x"] * (n if 0 < n < 3 and n != 1 else n != 1),
+                        f"{base}/counts", pages_per_task=4)
+    assert pages.rdd.getNumPartitions() == 13
+    got = sorted((r.k, r.page) for r in land(pages, f"{base}/pages").collect())
+    assert got == sorted((k, n) for k in (1, 2, 3, 11, 12, 13) for n in range(k) if n != 1 for _ in range(2 if n == 2 else 1))
+    assert len(list(tmp_path.iterdir())) == 3
 
-def test_link_stream_restart_applies_pages_once(spark, sf001):
+
+def test_link_stream_stopped_between_batches_resumes(spark, sf001):
+    from tessera.operators.publish import TableStore
     from tessera.session import scratch_path
     base = scratch_path(spark, "test-stream-restart")
-    pages = f"{sf001}/link_payloads.parquet"
-    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
-        ingest.start_link_ingest(spark, pages, f"{base}/crosswalk", f"{base}/checkpoint").awaitTermination()
-    got = spark.read.parquet(f"{base}/crosswalk").count()
-    assert got == crosswalk_rows(read_source(spark, sf001, "link_payloads")).count()
+    read_source(spark, sf001, "link_payloads").repartition(4).write.parquet(f"{base}/pages")
+
+    class Stopping(TableStore):
+        published = 0
+
+        def publish(self, *args, **kwargs):
+            if self.published == 2:
+                raise RuntimeError("stopped")
+            super().publish(*args, **kwargs)
+            self.published += 1
+
+    def run(store):
+        ingest.start_link_ingest(spark, f"{base}/pages", store, f"{base}/checkpoint", max_files_per_trigger=1).awaitTermination()
+
+    try:
+        run(Stopping(spark, f"{base}/tables"))
+        raise AssertionError("the stream did not stop")
+    except Exception as e:
+        assert "stopped" in str(e)
+    store = TableStore(spark, f"{base}/tables")
+    assert len(store.tables()[ingest.LINK_STREAM_TABLE]) == 2
+    run(store)
+    got = Counter(tuple(r) for r in store.read(ingest.LINK_STREAM_TABLE).select(*ingest.LINK_STREAM_COLUMNS).collect())
+    assert got == Counter(tuple(r) for r in crosswalk_rows(read_source(spark, sf001, "link_payloads"))
+                          .select(*ingest.LINK_STREAM_COLUMNS).collect())
 
 
 def test_form_landing_replays_every_page(spark, sf001):
