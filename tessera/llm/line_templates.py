@@ -2,7 +2,7 @@
 
 A line's place in the template tree has a fixed depth: its number of words, its
 first words, and four stretches of the words after them.  Words with a digit
-count as variable fields.  Two lines have one template if they agree in all of
+count as variable fields among words without.  Two lines have one template if they agree in all of
 this, or in all but one stretch, which is then a variable field too.  The tree
 is kept as hashes of its paths, so a template is a group of equal keys and
 counting the documents of a template is an ordinary aggregation.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.session import require_checkpoint_dir
 
+FIELD = "<*>"
 LEADING_WORDS = 3
 STRETCHES = 4
 # A template with this many fixed words recurs with its second document, one with fewer with its tenth.
@@ -25,17 +26,20 @@ DOCUMENTS_IF_SHORT = 10
 
 def template_keys(line: Column, distinctive_words: int = DISTINCTIVE_WORDS) -> Column:
     """Keys of the templates that a line may have: ``array<struct<key, short>>``, empty for a blank line."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")).otherwise(line)
+    # Where most words have digits there is no text to vary them in, and they count as they stand.
+    fixed = F.regexp_count(line, F.lit(r"(?<!\S)[^\s0-9]+(?!\S)"))
+    fields = line.rlike("[0-9]") & (2 * fixed >= F.regexp_count(line, F.lit(r"\S+")))
+    masked = F.when(fields, F.regexp_replace(line, r"\S*[0-9]\S*", FIELD)).otherwise(line)
     words = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
 
     def keys(words: Column) -> Column:
-        n = F.size(words)
+        n, fixed = F.size(words), F.size(F.array_remove(words, FIELD))
         step = F.greatest(F.ceil((n - LEADING_WORDS) / STRETCHES).cast("int"), F.lit(0))
         lead = F.xxhash64(n, F.slice(words, 1, LEADING_WORDS))
         parts = [F.xxhash64(F.slice(words, step * k + 1 + LEADING_WORDS, step)) for k in range(STRETCHES)]
-        whole = F.struct(F.xxhash64(lead, *parts).alias("key"), (n < distinctive_words).alias("short"))
+        whole = F.struct(F.xxhash64(lead, *parts).alias("key"), (fixed < distinctive_words).alias("short"))
         fields = [F.struct(F.xxhash64(F.lit(k), lead, *(p for j, p in enumerate(parts) if j != k)).alias("key"),
-                           (n - step < distinctive_words).alias("short")) for k in range(STRETCHES)]
+                           (fixed - step < distinctive_words).alias("short")) for k in range(STRETCHES)]
         return F.when(n >= LEADING_WORDS + STRETCHES, F.array(whole, *fields)).otherwise(F.array(whole))
 
     found = F.transform(F.array(words), keys)[0]
