@@ -266,11 +266,14 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
                .where(F.col("low") < F.col("high")).select("token"))
     left = open_.join(between, "token")
     right = left.select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "place", "n", "component")))
-    overlap = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
-    pairs = (left.join(right, "token")
-             .where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
-                    & (overlap * (100 + least) >= (F.col("n") + F.col("n_b")) * least))
-             .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct())
+    # What two sets can have in common: the leading shingles that they share, and others that come later in the
+    # order than the last of these, and later than the leading shingles of one of the two.
+    both = (left.join(right, "token").where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")))
+            .groupBy("id", "id_b").agg(F.count(F.lit(1)).alias("shared"), *(F.max(c).alias(c) for c in ("place", "place_b", "n", "n_b"))))
+    later = F.least(F.col("n") - F.col("place") - 1, F.col("n_b") - F.col("place_b") - 1,
+                    F.ceil(F.greatest("n", "n_b") * least / 100) - 1)
+    pairs = (both.where((F.col("shared") + later) * (100 + least) >= (F.col("n") + F.col("n_b")) * least)
+             .select(F.col("id").alias("a"), F.col("id_b").alias("b")))
     far = linked(pairs, rows, size, least, shared)
     found = edge_components(copies.unionByName(near).unionByName(far)).withColumnRenamed("node", "id")
     return (sets.join(found, "id", "left")
