@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.token_counts import slices
@@ -199,6 +199,32 @@ def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int, frequent=No
             .mapInPandas(compare, "a long, b long").checkpoint())
 
 
+def possible_pairs(left: DataFrame, right: DataFrame, condition: Column, least: int) -> DataFrame:
+    """Pairs ``(a, b, shared)`` of different classes that share a leading shingle early enough for a link.
+
+    Two linked sets have at least ``needed`` shingles in common.  All of them come at or after the first one in
+    both sets, so a shingle with fewer than that many left in either set cannot be the first.
+    """
+    right = right.select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "place", "n", "component")))
+    needed = F.ceil((F.col("n") + F.col("n_b")) * least / (100 + least) - 1e-6)
+    early = (F.col("n") - F.col("place") >= needed) & (F.col("n_b") - F.col("place_b") >= needed)
+    return (left.join(right, "token").where(condition & early & (F.col("component") != F.col("component_b")))
+            .groupBy(F.col("id").alias("a"), F.col("id_b").alias("b")).agg(F.count(F.lit(1)).alias("shared")))
+
+
+def central_pairs(postings: DataFrame, links: DataFrame, least: int) -> DataFrame:
+    """At most one pair for each document, with the centre of another class that it shares most leading shingles with.
+
+    The centre of a shingle is its document with the most links so far.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("links"))
+    centres = (postings.join(ends, "id").groupBy("token")
+               .agg(F.max_by(F.struct("id", "place", "n", "component"), F.struct("links", "id")).alias("centre"))
+               .select("token", "centre.*"))
+    return (possible_pairs(postings, centres, F.lit(True), least)
+            .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+
+
 def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str = "text",
                       id_column: str = "doc_id") -> DataFrame:
     """``(id, n_shingles, component_id)`` of every row.
@@ -262,19 +288,15 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
              .join(same.where(F.col("id") == F.col("first")).select("id"), "id")  # one document of equal sets
              .join(classes.withColumnRenamed("node", "id"), "id", "left")
              .withColumn("component", F.coalesce("component", "id")).checkpoint())
+    # Large groups of near copies would still fall into many classes here, so they are linked through their centres.
+    near = near.unionByName(linked(central_pairs(open_, near, least), rows, size, least)).checkpoint()
+    classes = edge_components(near)
+    open_ = (open_.drop("component").join(classes.withColumnRenamed("node", "id"), "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
     between = (open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where(F.col("low") < F.col("high")).select("token"))
     left = open_.join(between, "token")
-    right = left.select("token", *(F.col(c).alias(f"{c}_b") for c in ("id", "place", "n", "component")))
-    # What two sets can have in common: the leading shingles that they share, and others that come later in the
-    # order than the last of these, and later than the leading shingles of one of the two.
-    both = (left.join(right, "token").where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b")))
-            .groupBy("id", "id_b").agg(F.count(F.lit(1)).alias("shared"), *(F.max(c).alias(c) for c in ("place", "place_b", "n", "n_b"))))
-    later = F.least(F.col("n") - F.col("place") - 1, F.col("n_b") - F.col("place_b") - 1,
-                    F.ceil(F.greatest("n", "n_b") * least / 100) - 1)
-    pairs = (both.where((F.col("shared") + later) * (100 + least) >= (F.col("n") + F.col("n_b")) * least)
-             .select(F.col("id").alias("a"), F.col("id_b").alias("b")))
-    far = linked(pairs, rows, size, least, shared)
+    far = linked(possible_pairs(left, left, F.col("id") < F.col("id_b"), least).select("a", "b"), rows, size, least, shared)
     found = edge_components(copies.unionByName(near).unionByName(far)).withColumnRenamed("node", "id")
     return (sets.join(found, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
