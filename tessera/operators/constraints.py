@@ -4,8 +4,8 @@ Rules are checked two ways:
 
 * ``enforce`` wraps columns in ``raise_error`` guards, so a DataFrame fails
   while it is computed (used by queries that return the rows directly);
-* ``violation_report`` counts every rule's violations with one aggregation
-  (plus one grouped count for a key), used before publishing a write.
+* ``violation_report`` counts every rule's violations with one reading of
+  the rows, used before publishing a write.
 """
 
 from __future__ import annotations
@@ -73,26 +73,25 @@ def enforce_unique(df: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def violation_report(df: DataFrame, rules: TableRules) -> DataFrame:
-    """``(table_name, rule, violations)`` for every rule, zero counts included."""
-    aggs = ([F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null:{c}") for c in rules.not_null]
-            + [F.count(F.when(F.length(F.col(c)) > n, 1)).alias(f"max_length:{c}")
-               for c, n in rules.max_length.items()])
-    parts = []
-    if aggs:
-        counts = df.agg(*aggs)
-        parts.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(rules.table_name).alias("table_name"), F.lit(name).alias("rule"),
-                     F.col(f"`{name}`").cast("bigint").alias("violations"))
-            for name in rules.rule_names() if not name.startswith("unique:")])).alias("r")).select("r.*"))
+    """``(table_name, rule, violations)`` for every rule, zero counts included.
+
+    The rows are computed once.  With a key, rule counts are first taken per
+    key value, where a repeated value shows, and then added up.
+    """
+    row_rules = ({f"not_null:{c}": F.col(c).isNull() for c in rules.not_null}
+                 | {f"max_length:{c}": F.length(F.col(c)) > n for c, n in rules.max_length.items()})
+    if len(rules.unique) > 1:
+        raise ValueError("a table has at most one key")
+    counted = df.select(*rules.unique, *[F.when(c, 1).otherwise(0).alias(name) for name, c in row_rules.items()])
     for key in rules.unique:
-        dup = (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-               .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
-        parts.append(dup.select(F.lit(rules.table_name).alias("table_name"), F.lit(f"unique:{key}").alias("rule"),
-                                "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counted = (counted.groupBy(key)
+                   .agg(*[F.sum(F.col(f"`{name}`")).alias(name) for name in row_rules], F.count(F.lit(1)).alias("_rows"))
+                   .withColumn(f"unique:{key}", F.when(F.col(key).isNotNull() & (F.col("_rows") > 1), 1).otherwise(0)))
+    names = rules.rule_names()
+    totals = counted.agg(*[F.coalesce(F.sum(F.col(f"`{n}`")), F.lit(0)).cast("bigint").alias(n) for n in names])
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(rules.table_name).alias("table_name"), F.lit(n).alias("rule"),
+                 F.col(f"`{n}`").alias("violations")) for n in names])).alias("r")).select("r.*")
 
 
 def check_or_raise(reports: list[DataFrame]) -> list[tuple[str, str, int]]:

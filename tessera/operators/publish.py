@@ -171,8 +171,14 @@ class TableStore:
             return any(existed.values())
 
         self._commit(change)
-        for folder in (self._Path(f"{self.root}/{n}") for n in names if remove_own_data):
-            if self._fs.exists(folder):
-                self._remove([s.getPath().toString() for s in self._fs.listStatus(folder)
-                              if s.getPath().getName().startswith(f"{self.run_id}-")])
+        if remove_own_data:
+            self.remove_replaced(names)
         return existed
+
+    def remove_replaced(self, names: list[str]) -> None:
+        """Delete the data folders that this run wrote for these tables and no table uses any more."""
+        used = {f.rsplit("/", 1)[-1] for folders in self.tables().values() for f in folders}
+        for folder in (self._Path(f"{self.root}/{n}") for n in names):
+            if self._fs.exists(folder):
+                own = [s.getPath() for s in self._fs.listStatus(folder) if s.getPath().getName().startswith(f"{self.run_id}-")]
+                self._remove([p.toString() for p in own if p.getName() not in used])

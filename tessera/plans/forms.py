@@ -21,7 +21,8 @@ from tessera.functions.scalars import checked_cast, checked_date, label_flag
 from tessera.operators.row_ids import assign_row_ids
 from tessera.operators.skew import salted_join
 from tessera.operators.text import words
-from tessera.plans.identity import build_final_link, build_hashed_link, build_stage_link
+from tessera.plans.identity import build_final_link, build_hashed_link, build_link, build_stage_link
+from tessera.session import checkpointed
 from tessera.sources.form_csv import (
     collect_layouts,
     form_columns,
@@ -32,6 +33,9 @@ from tessera.sources.form_csv import (
 from tessera.sources.tables import read_source
 
 RECORD_KEY = ("export_id", "record_no")
+# Columns that tell apart the rows of one record: the crosswalk row and the ticked option.
+LINK_ID = "_link_id"
+OPTION = "_option"
 
 # The forms the published tables read, and the lab values of the visit form.
 DEMOGRAPHICS = "demographics"
@@ -54,7 +58,8 @@ def link_identity(records: DataFrame, final_link: DataFrame, link_cols: Sequence
     pages twice.  With ``salt_by`` (columns identifying a record), study ids
     holding a large share of the records are salted explicitly.
     """
-    link = final_link.select(F.col("id").alias("_link_id"), F.col("external_id").alias("study_id"), *link_cols)
+    ids = [F.col("id").alias(LINK_ID)] if "id" in final_link.columns else []
+    link = final_link.select(*ids, F.col("external_id").alias("study_id"), *link_cols)
     if salt_by:
         return salted_join(records, link, "study_id", salt_by)
     return records.join(link, "study_id")
@@ -64,53 +69,77 @@ def _entered(records: DataFrame) -> DataFrame:
     return records.where(F.col("form_status").isNotNull())
 
 
-def build_subject(demographics: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    j = link_identity(_entered(demographics), final_link, ["ehb_id", "ehb_id_int"])
-    j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
-    return j.select("id", "study_id", "date_enrolled", "ethnicity", "race", "sex", "given_birth",
-                    "num_children", "ehb_id", "ehb_id_int")
+def numbered(rows: DataFrame, key_cols: Sequence[str], after: int = 0) -> DataFrame:
+    """Number linked rows from ``after + 1`` on; computed once, into a checkpoint, they lose the key columns."""
+    ids = assign_row_ids(checkpointed(rows), key_cols, "id", "int").drop(*key_cols)
+    return ids.withColumn("id", (F.col("id") + F.lit(after)).cast("int"))
 
 
-def build_meal(meals: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    j = link_identity(_entered(meals), final_link, ["ehb_id"])
-    j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
-    return j.select("id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("meal_type"),
-                    "meal_description", "healthy", "ehb_id")
+def subject_rows(demographics: DataFrame, link: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Entered, linked demographics without ids; ``keep`` names further columns to carry along."""
+    return link_identity(_entered(demographics), link, ["ehb_id", "ehb_id_int"]).select(
+        *keep, "study_id", "date_enrolled", "ethnicity", "race", "sex", "given_birth", "num_children",
+        "ehb_id", "ehb_id_int")
 
 
-def build_visit(visits: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+def meal_rows(meals: DataFrame, link: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return link_identity(_entered(meals), link, ["ehb_id"]).select(
+        *keep, F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("meal_type"),
+        "meal_description", "healthy", "ehb_id")
+
+
+def visit_rows(visits: DataFrame, link: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Entered, linked visits with typed values.
 
     The casts run after the status filter and the join, so bad numeric text
     fails the job only in rows that are published.
     """
-    j = link_identity(_entered(visits), final_link, ["ehb_id"])
-    j = assign_row_ids(j, [*key_cols, "_link_id"], "id", "int")
-    return j.select(
-        "id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
+    return link_identity(_entered(visits), link, ["ehb_id"]).select(
+        *keep, F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
         *[checked_cast(F.col(m), "int", f"visit {m}").alias(m) for m in BODY_MEASURES],
         *[checked_cast(F.col(src), "double", f"visit {src}").alias(out) for out, src in LAB_VALUE_FIELDS],
         label_flag("ibd_flag", "No").alias("ibd_flag"),
         "ehb_id")
 
 
+def build_subject(demographics: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    key = [*key_cols, LINK_ID]
+    return numbered(subject_rows(demographics, final_link, key), key)
+
+
+def build_meal(meals: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    key = [*key_cols, LINK_ID]
+    return numbered(meal_rows(meals, final_link, key), key)
+
+
+def build_visit(visits: DataFrame, final_link: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    key = [*key_cols, LINK_ID]
+    return numbered(visit_rows(visits, final_link, key), key)
+
+
 def unpivot_checkboxes(records: DataFrame, ids: Sequence[str], option_cols: Sequence[str],
                        value_name: str) -> DataFrame:
-    """One row per ticked option (non-NULL value), with the option's position as ``_option``."""
+    """One row per ticked option (non-NULL value), with the option's position as ``OPTION``."""
     opts = F.array(*[F.struct(F.lit(i + 1).alias("o"), F.col(c).alias("v")) for i, c in enumerate(option_cols)])
     long = records.select(*ids, F.explode(opts).alias("_opt"))
     return (long.where(F.col("_opt.v").isNotNull())
-            .select(*ids, F.col("_opt.o").alias("_option"), F.col("_opt.v").alias(value_name)))
+            .select(*ids, F.col("_opt.o").alias(OPTION), F.col("_opt.v").alias(value_name)))
+
+
+def medication_rows(visits: DataFrame, link: DataFrame, option_cols: Sequence[str],
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """All visit records, no status filter: one row per ticked medication and crosswalk row."""
+    carried = [c for c in keep if c not in (OPTION, LINK_ID)]
+    meds = unpivot_checkboxes(visits, [*carried, "study_id", "redcap_event_name"], option_cols, "med_type")
+    return link_identity(meds, link, ["ehb_id"]).select(
+        *keep, F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
+        "med_type", "ehb_id")
 
 
 def build_visit_medications(visits: DataFrame, final_link: DataFrame, key_cols: Sequence[str],
                             option_cols: Sequence[str]) -> DataFrame:
-    """All visit records, no status filter: one row per ticked medication and crosswalk row."""
-    meds = unpivot_checkboxes(visits, [*key_cols, "study_id", "redcap_event_name"], option_cols, "med_type")
-    j = link_identity(meds, final_link, ["ehb_id"])
-    j = assign_row_ids(j, [*key_cols, "_option", "_link_id"], "id", "int")
-    return j.select("id", F.col("study_id").alias("visit_id"), F.col("redcap_event_name").alias("visit_type"),
-                    "med_type", "ehb_id")
+    key = [*key_cols, OPTION, LINK_ID]
+    return numbered(medication_rows(visits, final_link, option_cols, key), key)
 
 
 # --- analytics over the published tables ----------------------------------------------------
@@ -187,11 +216,17 @@ def build_meal_healthy_share(meal: DataFrame) -> DataFrame:
 
 
 def build_meal_text_terms(meal: DataFrame, top: int = 100) -> DataFrame:
-    """The ``top`` most frequent words; per-row counts are combined before the word shuffle."""
-    per_row = (meal.select("id", F.explode(words(F.col("meal_description"))).alias("word"))
-               .groupBy("id", "word").agg(F.count(F.lit(1)).alias("k")))
-    per_word = per_row.groupBy("word").agg(F.sum("k").cast("bigint").alias("n_occurrences"),
-                                           F.count(F.lit(1)).alias("n_meals"))
+    """The ``top`` most frequent words.
+
+    Each meal's words are sorted within its row, so a word's first occurrence
+    is the one that differs from the word before it; rows meet only by word.
+    """
+    meals = meal.select(F.array_sort(words(F.col("meal_description"))).alias("w"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("w"))
+    pairs = meals.select(F.explode(F.arrays_zip(F.col("w").alias("word"), before.alias("before"))).alias("p"))
+    per_word = (pairs.where(F.col("p.word").isNotNull()).groupBy(F.col("p.word").alias("word"))
+                .agg(F.count(F.lit(1)).alias("n_occurrences"),
+                     F.count_if(~F.col("p.before").eqNullSafe(F.col("p.word"))).alias("n_meals")))
     ranked = per_word.orderBy(F.col("n_occurrences").desc(), F.col("word").asc()).limit(top)
     return ranked.select(
         F.row_number().over(Window.orderBy(F.col("n_occurrences").desc(), F.col("word").asc()))
@@ -310,6 +345,22 @@ class FormInputs:
     def final_link(self) -> DataFrame:
         return build_final_link(build_hashed_link(build_stage_link(self.payloads)))
 
+    def link(self) -> DataFrame:
+        """The crosswalk without row ids."""
+        return build_link(self.payloads)
+
+    def subjects(self) -> DataFrame:
+        return subject_rows(self.form(DEMOGRAPHICS), self.link())
+
+    def meals(self) -> DataFrame:
+        return meal_rows(self.form(MEALS), self.link())
+
+    def visits(self) -> DataFrame:
+        return visit_rows(self.form(VISITS), self.link())
+
+    def medications(self) -> DataFrame:
+        return medication_rows(self.form(VISITS), self.link(), self.option_columns(VISITS, MEDICATION_FIELD))
+
 
 def read_form_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_pages(read_source(spark, source_dir, "form_exports"))
@@ -351,35 +402,35 @@ def visit_medications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrollment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_enrollment_trend(subject(spark, source_dir))
+    return build_enrollment_trend(FormInputs(spark, source_dir).subjects())
 
 
 def cohort_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_cohort_demographics(subject(spark, source_dir))
+    return build_cohort_demographics(FormInputs(spark, source_dir).subjects())
 
 
 def visit_measure_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_visit_measure_stats(visit(spark, source_dir))
+    return build_visit_measure_stats(FormInputs(spark, source_dir).visits())
 
 
 def lab_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_lab_value_quantiles(visit(spark, source_dir))
+    return build_lab_value_quantiles(FormInputs(spark, source_dir).visits())
 
 
 def medication_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_medication_prevalence(visit_medications(spark, source_dir))
+    return build_medication_prevalence(checkpointed(FormInputs(spark, source_dir).medications()))
 
 
 def medication_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_medication_cooccurrence(visit_medications(spark, source_dir))
+    return build_medication_cooccurrence(FormInputs(spark, source_dir).medications())
 
 
 def meal_healthy_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_meal_healthy_share(meal(spark, source_dir))
+    return build_meal_healthy_share(FormInputs(spark, source_dir).meals())
 
 
 def meal_text_terms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_meal_text_terms(meal(spark, source_dir))
+    return build_meal_text_terms(FormInputs(spark, source_dir).meals())
 
 
 def form_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,7 +439,7 @@ def form_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     f = FormInputs(spark, source_dir)
-    return build_export_audit(f.exports, f.final_link())
+    return build_export_audit(f.exports, f.link())
 
 
 def form_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,9 +449,9 @@ def form_field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def study_form_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     f = FormInputs(spark, source_dir)
-    return build_study_form_coverage(_staged(spark, source_dir), f.final_link())
+    return build_study_form_coverage(_staged(spark, source_dir), f.link())
 
 
 def age_at_enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
     f = FormInputs(spark, source_dir)
-    return build_age_at_enrollment(f.form(DEMOGRAPHICS), f.final_link())
+    return build_age_at_enrollment(f.form(DEMOGRAPHICS), f.link())

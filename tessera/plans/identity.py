@@ -20,7 +20,8 @@ from tessera.functions.scalars import (
 from tessera.operators.graph import connected_components
 from tessera.operators.row_ids import assign_row_ids
 from tessera.operators.text import nfc
-from tessera.sources.payloads import decode_entries, entry_records
+from tessera.session import checkpointed
+from tessera.sources.payloads import decode_entries, entry_records, listed_sources, page_contents
 from tessera.sources.tables import read_source
 
 # Length limits of the crosswalk's text columns.
@@ -60,9 +61,16 @@ def crosswalk_rows(payloads: DataFrame) -> DataFrame:
 
 
 def build_stage_link(payloads: DataFrame) -> DataFrame:
-    """Raw crosswalk numbered 1..N: one row per (page, subject entry, external record)."""
-    rows = crosswalk_rows(payloads)
-    numbered = assign_row_ids(rows, LINK_KEY, "id", "bigint")
+    """Raw crosswalk numbered 1..N: one row per (page, subject entry, external record).
+
+    The pages are parsed once, into a checkpoint; numbering reads that twice.
+    """
+    return number_link(checkpointed(crosswalk_rows(payloads)))
+
+
+def number_link(rows: DataFrame, after: int = 0) -> DataFrame:
+    """Number stored crosswalk rows without gaps, from ``after + 1`` on."""
+    numbered = assign_row_ids(rows, LINK_KEY, "id", "bigint").withColumn("id", F.col("id") + F.lit(after))
     return numbered.select("id", "ehb_id", "external_system_id", "external_id", "organization_id",
                            "organization_subject_id", "dob", "created")
 
@@ -85,6 +93,13 @@ def build_final_link(hashed_link: DataFrame) -> DataFrame:
         "external_system_id", "external_id", "organization_id", "organization_subject_id", "created", "dob")
 
 
+def build_link(payloads: DataFrame) -> DataFrame:
+    """The published crosswalk without row ids, for analyses that have no use for them."""
+    return crosswalk_rows(payloads).select(
+        pseudonym("ehb_id").alias("ehb_id"), F.col("ehb_id").alias("ehb_id_int"), "external_system_id",
+        "external_id", "organization_id", "organization_subject_id", "created", "dob")
+
+
 # --- crosswalk analytics -----------------------------------------------------------------
 
 def build_duplicate_links(raw_link: DataFrame) -> DataFrame:
@@ -146,6 +161,39 @@ def build_payload_audit(payloads: DataFrame) -> DataFrame:
         F.col("last_fetched").cast("timestamp_ntz").alias("last_fetched"))
 
 
+def build_identity_fetch_audit(listings: DataFrame, payloads: DataFrame) -> DataFrame:
+    """What the identity fetch lost, per data source that was listed or landed.
+
+    The pages are parsed once; per source there is then one count of pages, one
+    of distinct subjects and one of records by system.
+    """
+    source = ["protocol_id", "data_source_id"]
+    contents = checkpointed(page_contents(payloads))
+    pages = contents.groupBy(*source).agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        (F.max("page") + 1 - F.countDistinct("page")).alias("n_missing_pages"),
+        F.max("declared_count").alias("_declared"))
+    subjects = (contents.select(*source, F.explode("subject_ids").alias("s")).distinct()
+                .groupBy(*source).agg(F.count(F.lit(1)).alias("_found")))
+    records = (contents.select(*source, F.explode("systems").alias("_system"))
+               .groupBy(*source, "_system").agg(F.count(F.lit(1)).alias("_n")))
+    listed = listed_sources(listings)
+    foreign = (records.join(listed, source).where(F.col("_system") != F.col("external_system_id"))
+               .groupBy(*source).agg(F.sum("_n").alias("n_foreign_records")))
+    out = (listed.withColumn("listed", F.lit(True)).join(pages, source, "full")
+           .join(subjects, source, "left").join(foreign, source, "left"))
+    listed_too = F.coalesce("listed", F.lit(False))
+
+    def count(c: F.Column) -> F.Column:
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    return out.select(
+        *source, listed_too.alias("listed"), "external_system_id", count(F.col("n_pages")).alias("n_pages"),
+        count(F.col("n_missing_pages")).alias("n_missing_pages"),
+        F.greatest(count(F.col("_declared")) - count(F.col("_found")), F.lit(0)).alias("n_missing_subjects"),
+        F.when(listed_too, count(F.col("n_foreign_records"))).alias("n_foreign_records"))
+
+
 def build_probable_duplicate_subjects(payloads: DataFrame) -> DataFrame:
     """Pairs of distinct subject ids sharing normalised first name, last name and dob.
 
@@ -236,3 +284,7 @@ def probable_duplicate_subjects(spark: SparkSession, source_dir: str) -> DataFra
 
 def identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_identity_components(crosswalk_rows(_payloads(spark, source_dir)))
+
+
+def identity_fetch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_identity_fetch_audit(read_source(spark, source_dir, "protocol_listings"), _payloads(spark, source_dir))

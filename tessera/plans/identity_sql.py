@@ -133,8 +133,34 @@ FROM people a JOIN people b ON a.fn = b.fn AND a.ln = b.ln AND a.dob = b.dob AND
 WHERE a.fn <> '' AND a.ln <> '' AND a.dob <> ''"""
 
 
+IDENTITY_FETCH_AUDIT_SQL = f"""WITH {ENTRIES_CTE},
+listing AS (SELECT protocol_id, unnest(CAST(body AS JSON[])) AS s FROM protocol_listings),
+listed AS (SELECT protocol_id, CAST({jfield('s', 'id')} AS BIGINT) AS data_source_id, {jfield('s', 'datasource')}::JSON AS d
+           FROM listing),
+systems AS (SELECT protocol_id, data_source_id, CAST({jfield('d', 'ehb_service_es_id')} AS INTEGER) AS external_system_id
+            FROM listed),
+landed AS (
+  SELECT p.protocol_id, p.data_source_id, count(*) AS n_pages, max(p.page) + 1 - count(DISTINCT p.page) AS n_missing,
+    max(l.declared_count) AS declared
+  FROM link_payloads p JOIN lists l ON l.payload_id = p.payload_id GROUP BY 1, 2),
+subjects AS (SELECT p.protocol_id, p.data_source_id, count(DISTINCT d.subject_id) AS n
+             FROM decoded d JOIN link_payloads p ON p.payload_id = d.payload_id GROUP BY 1, 2),
+strays AS (
+  SELECT p.protocol_id, p.data_source_id, count(*) AS n
+  FROM crosswalk c JOIN link_payloads p ON p.payload_id = c.payload_id
+  JOIN systems y ON y.protocol_id = p.protocol_id AND y.data_source_id = p.data_source_id
+  WHERE c.external_system_id <> y.external_system_id GROUP BY 1, 2)
+SELECT protocol_id, data_source_id, y.protocol_id IS NOT NULL AS listed, y.external_system_id,
+  coalesce(n_pages, 0) AS n_pages, CAST(coalesce(n_missing, 0) AS BIGINT) AS n_missing_pages,
+  greatest(coalesce(declared, 0) - coalesce(s.n, 0), 0) AS n_missing_subjects,
+  CASE WHEN y.protocol_id IS NOT NULL THEN coalesce(t.n, 0) END AS n_foreign_records
+FROM systems y FULL JOIN landed USING (protocol_id, data_source_id)
+LEFT JOIN subjects s USING (protocol_id, data_source_id) LEFT JOIN strays t USING (protocol_id, data_source_id)"""
+
+
 def identity_oracle_sql() -> dict[str, str]:
     return {
+        "identity_fetch_audit": IDENTITY_FETCH_AUDIT_SQL,
         "decode_payloads": DECODE_PAYLOADS_SQL,
         "stage_link": STAGE_LINK_SQL,
         "hashed_link": HASHED_LINK_SQL,

@@ -21,16 +21,14 @@ from pyspark.sql.types import (
 
 from tessera.operators.constraints import check_or_raise, violation_report
 from tessera.operators.publish import TableStore
-from tessera.operators.row_ids import assign_row_ids
 from tessera.plans import forms as FM
 from tessera.plans import lab as LB
 from tessera.plans.identity import (
-    LINK_KEY,
     build_final_link,
     build_hashed_link,
     build_portal_subject,
-    build_stage_link,
     crosswalk_rows,
+    number_link,
 )
 from tessera.session import scratch_path
 from tessera.sources.form_csv import collect_layouts, form_table
@@ -42,6 +40,8 @@ FINAL_LINK = "ehb_link"
 PORTAL_SUBJECT = "portal_subject"
 RUN_LOG = "etl_stats"
 LINK_PAGES = "ehb_link_pages"
+LINK_ROWS = "ehb_link_rows"
+APPLIED = "etl_applied"
 FORM_OUTPUTS = ("subject", "meal", "visit", "visit_medications")
 
 RUN_LOG_SCHEMA = StructType([StructField("etl_datetime", TimestampNTZType())])
@@ -69,8 +69,18 @@ def _counts(spark: SparkSession, store: TableStore, names: list[str]) -> DataFra
 
 # --- staging ------------------------------------------------------------------------------------
 
+def parsed_link(store: TableStore, payloads: DataFrame) -> DataFrame:
+    """Crosswalk rows without ids, parsed once into a table of the target, which the caller drops."""
+    store.replace({LINK_ROWS: crosswalk_rows(payloads)})
+    return store.read(LINK_ROWS)
+
+
 def stage_identity(store: TableStore, payloads: DataFrame) -> list[str]:
-    store.replace({RAW_LINK: build_stage_link(payloads), LINK_PAGES: payloads.select("payload_id", "fetched_at")})
+    try:
+        store.replace({RAW_LINK: number_link(parsed_link(store, payloads)),
+                       LINK_PAGES: payloads.select("payload_id", "fetched_at")})
+    finally:
+        store.drop([LINK_ROWS], remove_own_data=True)
     return [RAW_LINK]
 
 
@@ -133,12 +143,27 @@ def run_transform_job(store: TableStore, stop_after: str | None = None) -> list[
 
 def run_cleanup_job(store: TableStore, remove_own_data: bool = False) -> dict[str, bool]:
     """Unpublish the two identifying crosswalk tables, and the page log with them; safe to repeat."""
-    dropped = store.drop([RAW_LINK, HASHED_LINK, LINK_PAGES], remove_own_data=remove_own_data)
+    dropped = store.drop([RAW_LINK, HASHED_LINK, LINK_PAGES, LINK_ROWS], remove_own_data=remove_own_data)
     return {n: dropped[n] for n in (RAW_LINK, HASHED_LINK)}
 
 
+def applied_inputs(payloads: DataFrame, exports: DataFrame) -> DataFrame:
+    """Log of the inputs a run has applied, so that a refresh leaves them out."""
+    return (payloads.select(F.lit("page").alias("kind"), F.col("payload_id").alias("input_id"))
+            .union(exports.select(F.lit("export"), "export_id")))
+
+
 def run_etl_job(spark: SparkSession, source_dir: str, store: TableStore, stop_after: str | None = None) -> list[str]:
-    run_staging_job(spark, source_dir, store, "all")
+    return load_all(store, *[read_source(spark, source_dir, t) for t in ("link_payloads", "form_exports", "form_dictionary")],
+                    stop_after=stop_after)
+
+
+def load_all(store: TableStore, payloads: DataFrame, exports: DataFrame, dictionary: DataFrame,
+             stop_after: str | None = None) -> list[str]:
+    """Stage, transform and clean up; the published tables then hold exactly what these inputs give."""
+    stage_identity(store, payloads)
+    stage_forms_tables(store, exports, dictionary)
+    store.replace({APPLIED: applied_inputs(payloads, exports)})
     _step(stop_after, "staging")
     run_transform_job(store, stop_after)
     _step(stop_after, "forms")
@@ -224,12 +249,11 @@ def refresh_link(store: TableStore, payloads: DataFrame) -> int:
         applied = spark.createDataFrame([], "payload_id bigint")
         offset = 0
     new_pages = payloads.join(applied, "payload_id", "left_anti")
-    rows = crosswalk_rows(new_pages)
-    numbered = assign_row_ids(rows, LINK_KEY, "id", "bigint").withColumn("id", F.col("id") + F.lit(offset))
-    link = numbered.select("id", "ehb_id", "external_system_id", "external_id", "organization_id",
-                           "organization_subject_id", "dob", "created")
-    pages = new_pages.select("payload_id", "fetched_at")
-    store.publish(append={RAW_LINK: link, LINK_PAGES: pages})
+    try:
+        store.publish(append={RAW_LINK: number_link(parsed_link(store, new_pages), after=offset),
+                              LINK_PAGES: new_pages.select("payload_id", "fetched_at")})
+    finally:
+        store.drop([LINK_ROWS], remove_own_data=True)
     return store.count(LINK_PAGES)
 
 

@@ -219,11 +219,14 @@ def build_lab_specimens(src: Sources, study: str = STUDY, as_of_year: int | None
 
 # --- lab analytics ----------------------------------------------------------------------------
 
-def build_lab_orphans(specimens: DataFrame, subjects: DataFrame, visits: DataFrame) -> DataFrame:
+def build_lab_orphans(specimens: DataFrame, subjects: DataFrame, visits: DataFrame,
+                      visit_keys: DataFrame) -> DataFrame:
+    """``visit_keys`` holds the ``visit_id`` of every specimen, to find pooled visits cheaply."""
     s = specimens.select("aliquot_id", "sdg_id", "visit_id").distinct()
     staged_subjects = subjects.select("sdg_id").distinct().withColumn("subject_staged", F.lit(True))
     staged_visits = visits.select("visit_id").distinct().withColumn("visit_staged", F.lit(True))
-    j = s.join(staged_subjects, "sdg_id", "left").join(staged_visits, "visit_id", "left")
+    j = salted_join(s.join(staged_subjects, "sdg_id", "left"), staged_visits, "visit_id", ["aliquot_id"], "left",
+                    detect_on=visit_keys)
     out = j.select("aliquot_id", "sdg_id", "visit_id",
                    F.coalesce("subject_staged", F.lit(False)).alias("subject_staged"),
                    F.coalesce("visit_staged", F.lit(False)).alias("visit_staged"))
@@ -237,7 +240,7 @@ LATE_AFTER_HOURS = 8760.0
 def build_late_specimen_receipts(src: Sources) -> DataFrame:
     a = src.lab_aliquot.select("aliquot_id", "sample_id", _ntz("received_on").alias("aliquot_received"))
     s = src.lab_sample.select("sample_id", _ntz("received_on").alias("visit_received"))
-    j = a.join(s, "sample_id")
+    j = salted_join(a, s, "sample_id", ["aliquot_id"], detect_on=src.lab_aliquot.select("sample_id"))
     lag = F.timestamp_diff("MICROSECOND", F.col("visit_received"), F.col("aliquot_received")) / F.lit(HOUR_MICROS)
     return (j.select("aliquot_id", "sample_id", "aliquot_received", "visit_received", lag.alias("lag_hours"))
             .where((F.col("lag_hours") < 0) | (F.col("lag_hours") > LATE_AFTER_HOURS)))
@@ -394,7 +397,8 @@ def lab_specimens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lab_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return build_lab_orphans(specimen_rows(src), build_lab_subjects(src), build_lab_visits(src))
+    return build_lab_orphans(specimen_rows(src), build_lab_subjects(src), build_lab_visits(src),
+                             src.lab_aliquot.select(F.col("sample_id").alias("visit_id")))
 
 
 def late_specimen_receipts(spark: SparkSession, source_dir: str) -> DataFrame:

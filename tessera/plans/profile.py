@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.plans import forms as FM
 from tessera.plans import lab as LB
 from tessera.plans.identity import build_portal_subject
-from tessera.session import require_checkpoint_dir
+from tessera.session import checkpointed
 from tessera.sources.tables import Sources
 
 FORM_SYSTEM = 1
@@ -48,15 +48,14 @@ def build_subject_profile(portal: DataFrame, final_link: DataFrame, visit: DataF
 def subject_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The crosswalk and the visit records feed several branches, so each is computed once
     and checkpointed to the shared checkpoint folder before the branches read it."""
-    require_checkpoint_dir(spark)
     f = FM.FormInputs(spark, source_dir)
-    final = f.final_link().checkpoint()
-    portal = build_portal_subject(final.select(F.col("ehb_id_int").alias("ehb_id")))
+    link = checkpointed(f.link())
+    portal = build_portal_subject(link.select(F.col("ehb_id_int").alias("ehb_id")))
     src = Sources(spark, source_dir)
-    visits = f.form(FM.VISITS).checkpoint()
+    visits = checkpointed(f.form(FM.VISITS))
     return build_subject_profile(
-        portal, final,
-        FM.build_visit(visits, final, FM.RECORD_KEY),
-        FM.build_visit_medications(visits, final, FM.RECORD_KEY, f.option_columns(FM.VISITS, FM.MEDICATION_FIELD)),
-        FM.build_meal(f.form(FM.MEALS), final, FM.RECORD_KEY),
+        portal, link,
+        FM.visit_rows(visits, link),
+        FM.medication_rows(visits, link, f.option_columns(FM.VISITS, FM.MEDICATION_FIELD)),
+        FM.meal_rows(f.form(FM.MEALS), link),
         LB.build_lab_visits(src), LB.specimen_rows(src))

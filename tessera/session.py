@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; a cluster profile usually sets them.
 RECOMMENDED_CONF = {
@@ -41,6 +41,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return d
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder; several branches can read it from there."""
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, prefix: str) -> str:
     """A new, unique folder name under the shared checkpoint folder (not created here)."""
     base = require_checkpoint_dir(spark).rstrip("/")

@@ -73,6 +73,30 @@ def subject_entries(payloads: DataFrame) -> DataFrame:
             .drop("pos"))
 
 
+def page_contents(payloads: DataFrame) -> DataFrame:
+    """One row per page, with the ids it holds: ``subject_ids``, and ``systems``, that of every record."""
+    pages = spread(payloads).select("protocol_id", "data_source_id", "page",
+                                    _declared_count(F.col("body")).alias("declared_count"),
+                                    _subjects_array(F.col("body")).alias("subjects"))
+
+    def systems(s: Column) -> Column:
+        records = F.from_json(json_field(s, "external_records"), _OBJECTS, _FAILFAST)
+        return F.coalesce(F.transform(records, lambda r: _number(r, "external_system_id", "external system id")),
+                          F.array().cast("array<bigint>"))
+
+    return pages.select("protocol_id", "data_source_id", "page", "declared_count",
+                        F.transform("subjects", lambda s: _number(s, "id", "subject id")).alias("subject_ids"),
+                        F.flatten(F.transform("subjects", systems)).alias("systems"))
+
+
+def listed_sources(listings: DataFrame) -> DataFrame:
+    """Data sources that the landed protocol listings name, with the system their records belong to."""
+    found = listings.select("protocol_id", F.explode(F.from_json("body", _OBJECTS, _FAILFAST)).alias("s"))
+    source = F.from_json(json_field(F.col("s"), "datasource"), _OBJECT, _FAILFAST)
+    return (found.groupBy("protocol_id", _number(F.col("s"), "id", "data source id").alias("data_source_id"))
+            .agg(F.max(_number(source, "ehb_service_es_id", "external system id")).cast("int").alias("external_system_id")))
+
+
 def decode_entries(payloads: DataFrame) -> DataFrame:
     """Typed subject entries: the decode_payloads table."""
     e = subject_entries(payloads)

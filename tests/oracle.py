@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "link_payloads", "form_exports", "form_dictionary", "lab_sdg", "lab_sdg_user", "lab_sample",
     "lab_sample_user", "lab_aliquot", "lab_aliquot_user", "lab_aliquot_formulation", "lab_unit",
-    "lab_phrase_entry",
+    "lab_phrase_entry", "protocol_listings",
 )
 
 

@@ -19,6 +19,14 @@ def test_no_cartesian_product_or_row_udf(spark, sf001, query):
     assert "BatchEvalPython" not in text
 
 
+@pytest.mark.parametrize("query,scans", [
+    (forms.enrollment_trend, 2), (forms.visit_measure_stats, 2), (forms.meal_text_terms, 2), (forms.subject, 0),
+    (identity.stage_link, 0), (identity.link_coverage, 1)], ids=lambda q: getattr(q, "__name__", q))
+def test_raw_pages_are_parsed_once(spark, sf001, query, scans):
+    # Analyses read each raw table once; numbered tables read a checkpoint instead.
+    assert plan_text(query(spark, sf001)).count("FileScan parquet") == scans
+
+
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(lab.lab_visits(spark, sf001))
     assert "PushedFilters: [IsNotNull(u_sd_study_name), EqualTo(u_sd_study_name,7316)" in text
