@@ -6,6 +6,10 @@ count as variable fields among words without.  Two lines have one template if th
 this, or in all but one stretch, which is then a variable field too.  The tree
 is kept as hashes of its paths, so a template is a group of equal keys and
 counting the documents of a template is an ordinary aggregation.
+
+A short line says too little to be dropped for its template alone.  It goes with
+the rest of its document: if no long line is left, the short ones that the
+earlier document has word for word are dropped too, so nothing is left of a copy.
 """
 
 from __future__ import annotations
@@ -51,17 +55,30 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "
     """``docs`` without the lines whose template recurs, and with ``dropped_lines``.
 
     A template recurs if that many documents have it; the document with the
-    smallest id keeps its lines, so no content is lost.  Repeats within one
+    smallest id keeps its lines, so no content is lost.  Where that leaves a
+    document no long line, its other lines are dropped as well if they are equal
+    to lines of the latest document that it lost lines to.  Repeats within one
     document stay, as do blank lines.  A null text stays null, and a row with a
     null id keeps all its lines.  Rows that share an id count as one document.
     """
     require_checkpoint_dir(docs.sparkSession)
+    # One row a line, as its keys side by side take far less room than a row each.
     lines = (docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .select("id", "at", F.explode(template_keys(F.col("line"))).alias("t"))
-             .select("id", "at", "t.key", "t.short").where(F.col("id").isNotNull()).checkpoint())
-    seen = (lines.groupBy("key", "short").agg(F.countDistinct("id").alias("n"), F.min("id").alias("first"))
+             .where(F.col("id").isNotNull() & (F.trim("line") != ""))
+             .select("id", "at", F.xxhash64("line").alias("line"), template_keys(F.col("line")).alias("t"))
+             .select("id", "at", "line", "t.key", "t.short").checkpoint())
+    keys = lines.select("id", "at", F.inline(F.arrays_zip("key", "short")))
+    seen = (keys.groupBy("key", "short").agg(F.countDistinct("id").alias("n"), F.min("id").alias("first"))
             .where(F.col("n") >= F.when(F.col("short"), documents_if_short).otherwise(documents)))
-    dropped = (lines.join(seen.select("key", "first"), "key").where(F.col("id") != F.col("first"))
+    recurring = (keys.join(seen.select("key", "first"), "key").where(F.col("id") != F.col("first"))
+                 .groupBy("id").agg(F.collect_set("at").alias("recurring"), F.max("first").alias("source")).checkpoint())
+    whole = lines.select("id", "at", "line", F.col("short")[0].alias("short"))
+    # A copy lost a line to its original, which is then the latest source, or both lost the same lines and stay equal.
+    rest = (whole.join(recurring, "id").where(~F.array_contains("recurring", F.col("at")))
+            .groupBy("id", "source").agg(F.collect_list(F.struct("at", "line")).alias("rest"), F.every("short").alias("short"))
+            .where("short").select("id", "source", F.inline("rest")))
+    copied = rest.join(whole.select(F.col("id").alias("source"), "line"), ["source", "line"], "left_semi")
+    dropped = (recurring.select("id", F.explode("recurring").alias("at")).union(copied.select("id", "at"))
                .groupBy("id").agg(F.collect_set("at").alias("_dropped")))
     gone = F.coalesce(F.col("_dropped"), F.array().cast("array<int>"))
     kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(gone, at))

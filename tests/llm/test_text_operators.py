@@ -118,6 +118,21 @@ def test_recurring_lines_keep_their_first_document(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_nothing_is_left_of_a_copy(spark):
+    def long(k):
+        return " ".join(f"{w}{k}" for w in "abcdefghijklmnop").translate(str.maketrans("0123456789", "qrstuvwxyz"))
+
+    text = f"A title\n{long(1)}\n\nBy the author\n{long(2)}\nThe end"
+    rows = [(1, f"{long(1)}\nThe end"), (2, text), (3, text), (4, f"A title\n{long(3)}\n{long(1)}"),
+            (5, f"A title\n{long(2)}\nBy another author"), (6, "A title\nThe end")]
+    rows += [(10 + i, f"Menu\nown{'abcdefghij'[i]}") for i in range(10)] + [(30, "Menu\nowna")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got[1] == (rows[0][1], 0) and got[2] == (text.replace(long(1) + "\n", ""), 1) and got[3] == ("", 5)
+    assert got[4] == (f"A title\n{long(3)}", 1) and got[5] == ("By another author", 2) and got[6] == ("A title\nThe end", 0)
+    assert got[10] == ("Menu\nowna", 0) and got[11] == ("ownb", 1) and got[30] == ("", 2)
+
+
 def _classes(docs, size, least):
     """Brute force: every pair of sets."""
     sets = {}
