@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ SIGN = re.compile(r"[0-9@]")
 
 # Words of one span at most, and texts that the field learns from, about.
 MAX_WORDS = 5
+# Words whose candidate spans are scored at a time; bounds the memory that a long run takes.
+BLOCK_WORDS = 1000
 TRAINING_TEXTS = 20_000
 TRAINING_STRETCHES = 1_500
 
@@ -76,7 +80,7 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
     while m := SIGN.search(text, at):
         start = max(text.rfind(c, at, m.start()) for c in " \n\t\r") + 1 or at
         end = min((e for c in " \n\t\r" if (e := text.find(c, m.end(), m.end() + 400)) >= 0), default=min(len(text), m.end() + 400))
-        if run and (start - run[-1][1] > 1 or len(run) == 50):
+        if run and start - run[-1][1] > 1:
             yield run
             run = []
         run.append((start, end))
@@ -150,20 +154,32 @@ def _train(stretch: list[tuple[str, list[Span]]], rounds: int = 150, step: float
 def field_spans(text: str, weights: np.ndarray, taken: list[Span]) -> list[Span]:
     """The best segmentation's spans that touch none of ``taken``."""
     added: list[Span] = []
+    taken = sorted(taken, key=lambda t: t[1])
+    starts, ends = [s for _, s, _ in taken], list(accumulate((e for _, _, e in taken), max))
+
+    def is_free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
     for words in stretches(text):
-        free = [w for w in words if not any(s < w[1] and w[0] < e for _, s, e in taken)]
-        if not free:
+        if not any(is_free(*w) for w in words):
             continue
-        found, seen = candidates(text, words)
-        scores = seen @ weights.T
         best: list[tuple[float, int, Span | None]] = [(0.0, 0, None)]
-        for k in range(1, len(words) + 1):
-            options = [(best[k - 1][0], k - 1, None)]
-            for c, (i, j, s, e) in enumerate(found):
-                if j == k and not any(a < e and s < b for _, a, b in taken):
+        for block in range(0, len(words), BLOCK_WORDS):
+            first = max(0, block - MAX_WORDS + 1)  # a span may begin in the block before
+            found, seen = candidates(text, words[first:block + BLOCK_WORDS])
+            scores = seen @ weights.T
+            by_end: dict[int, list[int]] = {}
+            for c, (_, j, s, e) in enumerate(found):
+                if is_free(s, e):
+                    by_end.setdefault(first + j, []).append(c)
+            for k in range(block + 1, min(block + BLOCK_WORDS, len(words)) + 1):
+                options = [(best[k - 1][0], k - 1, None)]
+                for c in by_end.get(k, []):
+                    i, _, s, e = found[c]
                     kind = int(scores[c].argmax())
-                    options.append((best[i][0] + float(scores[c, kind]), i, (KINDS[kind], s, e)))
-            best.append(max(options, key=lambda o: o[0]))
+                    options.append((best[first + i][0] + float(scores[c, kind]), first + i, (KINDS[kind], s, e)))
+                best.append(max(options, key=lambda o: o[0]))
         k = len(words)
         while k:
             _, before, span = best[k]

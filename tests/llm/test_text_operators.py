@@ -99,6 +99,10 @@ def test_field_finds_data_in_company(spark, odd_docs):
     text = f"two cards {a} {b} here"
     found = personal_data.field_spans(text, weights, personal_data.pattern_spans(text))
     assert sorted(text[s:e] for k, s, e in found if k == "card") == sorted([a, b])
+    cards = [card() for _ in range(600)]  # in groups of four digits, one after the other
+    text = "cards " + " ".join(" ".join(c[i:i + 4] for i in range(0, 16, 4)) for c in cards) + " end"
+    found = personal_data.field_spans(text, weights, personal_data.pattern_spans(text))
+    assert sorted((s, e) for k, s, e in found if k == "card") == [(6 + 20 * i, 25 + 20 * i) for i in range(600)]
     assert personal_data.field_spans("license version 4.0 of 2024", weights, []) == []
     got = personal_data.with_personal_data(odd_docs, weights).collect()
     assert len(got) == len(ODD_TEXTS) and {r.spans for r in got} == {""}
