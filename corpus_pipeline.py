@@ -38,10 +38,15 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: 80 % of five-word shingles in common."""
+    """One document of each class of near duplicates: 80 % of five-word shingles in common.
+
+    Of rows with the same id and text one stays.  Rows that share only the id
+    are one document, and stay or go together.
+    """
     classes = shingle_join.similar_documents(docs)
     extra = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    # After the join, rows of an id are in one place already.
+    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import language_id, line_templates, personal_data, piece_codec, shingle_join, source_mix, token_counts
 
 # Made-up texts for the tests: white space, contractions, special strings, bytes without a piece, repeats.
@@ -175,6 +176,14 @@ def test_similar_documents_equal_brute_force(spark):
     assert shingle_join.similar_documents(df.limit(0)).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, "another text"), (3, "another text"), (3, "and its second part")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == [(1, text), (3, "and its second part"), (3, "another text")]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(600)] + [(601, "w " * 900, "a"), (602, None, "a"), (602, None, "a")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
