@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (language_id, line_templates, personal_data, piece_codec, shingle_join, source_mix,
-                         token_counts, vector_links, vector_search, web_archive)
+                         token_counts, token_files, vector_links, vector_search, web_archive)
 from tessera.session import require_checkpoint_dir, scratch_path
 from tessera.sources.tables import read_source
 
@@ -88,3 +88,12 @@ def page_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     archives = web_archive.write_archives(pages, scratch_path(spark, "archive"), web_archive.train_dictionary(pages))
     return (web_archive.read_archives(archives).drop("payload")
             .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))
+
+
+def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the token numbers of every document to files under the shared folder and sum up what they hold."""
+    docs = read_source(spark, source_dir, "documents")
+    require_checkpoint_dir(spark)
+    files = token_files.write_token_files(docs, scratch_path(spark, "tokens"), tokenizer("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
