@@ -130,7 +130,7 @@ def parse_rr_date(text: Column | str, as_of_year: Column | int | None = None) ->
         as_of = F.lit(as_of_year)
     else:
         as_of = as_of_year
-    pattern = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2}|\d{4})$"
+    pattern = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2}|\d{4})\z"
     day = F.regexp_extract(src, pattern, 1)
     mon = F.upper(F.regexp_extract(src, pattern, 2))
     yr = F.regexp_extract(src, pattern, 3)

@@ -175,10 +175,19 @@ class TableStore:
             self.remove_replaced(names)
         return existed
 
-    def remove_replaced(self, names: list[str]) -> None:
-        """Delete the data folders that this run wrote for these tables and no table uses any more."""
+    def unused_folders(self, names: list[str]) -> list[str]:
+        """Data folders of these tables that no published table uses, whichever run wrote them.
+
+        They still hold what was dropped, replaced or withdrawn.  A store deletes
+        only those of its own run; the others are for whoever owns the target to delete.
+        """
         used = {f.rsplit("/", 1)[-1] for folders in self.tables().values() for f in folders}
+        found = []
         for folder in (self._Path(f"{self.root}/{n}") for n in names):
             if self._fs.exists(folder):
-                own = [s.getPath() for s in self._fs.listStatus(folder) if s.getPath().getName().startswith(f"{self.run_id}-")]
-                self._remove([p.toString() for p in own if p.getName() not in used])
+                found += [s.getPath().toString() for s in self._fs.listStatus(folder) if s.getPath().getName() not in used]
+        return sorted(found)
+
+    def remove_replaced(self, names: list[str]) -> None:
+        """Delete the data folders that this run wrote for these tables and no table uses any more."""
+        self._remove([f for f in self.unused_folders(names) if f.rsplit("/", 1)[-1].startswith(f"{self.run_id}-")])

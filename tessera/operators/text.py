@@ -20,6 +20,8 @@ from pyspark.sql.types import StringType
 # only pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# White space as Unicode defines it, for use inside the brackets of a regular expression.
+WHITE_SPACE = r"\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 # A word: a maximal run of Unicode letters, combining marks and decimal digits.
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
 
@@ -36,6 +38,11 @@ def nfc(c: Column) -> Column:
     return _nfc_udf(c)
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(c, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
+
+
 def words(c: Column) -> Column:
     """Array of lower-cased words of NFC-normalised text (NULL text gives no words)."""
     return F.regexp_extract_all(F.lower(nfc(c)), F.lit(WORD_PATTERN), 0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions.scalars import checked_cast, checked_date, label_flag
 from tessera.operators.row_ids import assign_row_ids
 from tessera.operators.skew import salted_join
-from tessera.operators.text import words
+from tessera.operators.text import WHITE_SPACE, words
 from tessera.plans.identity import build_final_link, build_hashed_link, build_link, build_stage_link
 from tessera.session import checkpointed
 from tessera.sources.form_csv import (
@@ -46,7 +46,7 @@ LAB_VALUE_FIELDS = (("prealbumin", "prealb_b"), ("creatine", "creat_b"),
 BODY_MEASURES = ("height", "weight")
 MEDICATION_FIELD = "meds"
 # A blank value: only white space, as Unicode defines white space.
-BLANK_PATTERN = r"^[\t\n\x0B\f\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+$"
+BLANK_PATTERN = rf"^[{WHITE_SPACE}]+$"
 
 
 def link_identity(records: DataFrame, final_link: DataFrame, link_cols: Sequence[str],

@@ -6,7 +6,7 @@ the tables take ``(spark, source_dir)`` and read the raw ``link_payloads``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import (
@@ -19,7 +19,7 @@ from tessera.functions.scalars import (
 )
 from tessera.operators.graph import connected_components
 from tessera.operators.row_ids import assign_row_ids
-from tessera.operators.text import nfc
+from tessera.operators.text import nfc, trimmed
 from tessera.session import checkpointed
 from tessera.sources.payloads import decode_entries, entry_records, listed_sources, page_contents
 from tessera.sources.tables import read_source
@@ -144,6 +144,27 @@ def build_link_attribute_conflicts(raw_link: DataFrame) -> DataFrame:
             .where((F.col("n_dobs") > 1) | (F.col("n_orgs") > 1) | (F.col("n_org_subject_ids") > 1)))
 
 
+HISTORY_ATTRIBUTES = ("dob", "organization_id", "organization_subject_id")
+
+
+def build_subject_attribute_history(payloads: DataFrame) -> DataFrame:
+    """Periods over which a subject's attributes stayed the same from fetch to fetch.
+
+    Of several entries fetched at one time the last of the largest page counts;
+    they are reduced before they are put in order.  Only the first fetch of
+    every period is kept then, and the next one says where the period ends.
+    """
+    fetched = payloads.select("payload_id", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))
+    seen = (decode_entries(payloads).join(fetched, "payload_id").groupBy("subject_id", "fetched_at")
+            .agg(F.max_by(F.struct(*HISTORY_ATTRIBUTES), F.struct("payload_id", "entry")).alias("now")))
+    order = Window.partitionBy("subject_id").orderBy("fetched_at")
+    total = F.count(F.lit(1)).over(Window.partitionBy("subject_id"))
+    changes = (seen.select("*", F.lag("now").over(order).alias("before"), F.row_number().over(order).alias("at"), total.alias("total"))
+               .where(~F.col("now").eqNullSafe(F.col("before"))))
+    return changes.select("subject_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(order).alias("valid_to"), "now.*",
+                          (F.coalesce(F.lead("at").over(order), F.col("total") + 1) - F.col("at")).cast("bigint").alias("n_fetches"))
+
+
 def build_payload_audit(payloads: DataFrame) -> DataFrame:
     pages = (payloads.groupBy("data_source_id")
              .agg(F.count(F.lit(1)).alias("n_pages"), F.min("fetched_at").alias("first_fetched"),
@@ -194,6 +215,15 @@ def build_identity_fetch_audit(listings: DataFrame, payloads: DataFrame) -> Data
         F.when(listed_too, count(F.col("n_foreign_records"))).alias("n_foreign_records"))
 
 
+def named_subjects(entries: DataFrame) -> DataFrame:
+    """Distinct ``(subject_id, fn, ln, dob)``, names composed, trimmed and in lower case; none of them empty."""
+    def norm(c: str) -> F.Column:
+        return F.lower(trimmed(nfc(F.col(c))))
+
+    return (entries.select("subject_id", norm("first_name").alias("fn"), norm("last_name").alias("ln"), "dob")
+            .where((F.col("fn") != "") & (F.col("ln") != "") & (F.col("dob") != "")).distinct())
+
+
 def build_probable_duplicate_subjects(payloads: DataFrame) -> DataFrame:
     """Pairs of distinct subject ids sharing normalised first name, last name and dob.
 
@@ -201,15 +231,7 @@ def build_probable_duplicate_subjects(payloads: DataFrame) -> DataFrame:
     the normalised key (never a cross join); subjects are first reduced to one
     row each, and rows with an empty key part never join.
     """
-    e = decode_entries(payloads)
-
-    def norm(c: str) -> F.Column:
-        return F.lower(F.regexp_replace(nfc(F.col(c)), r"^\s+|\s+$", ""))
-
-    people = (e.select("subject_id", norm("first_name").alias("fn"), norm("last_name").alias("ln"),
-                       F.col("dob"))
-              .where((F.col("fn") != "") & (F.col("ln") != "") & (F.col("dob") != ""))
-              .distinct())
+    people = named_subjects(decode_entries(payloads))
     a = people.alias("a")
     b = people.alias("b")
     pairs = a.join(b, (F.col("a.fn") == F.col("b.fn")) & (F.col("a.ln") == F.col("b.ln"))
@@ -251,7 +273,7 @@ def hashed_link(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def portal_subject(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_portal_subject(hashed_link(spark, source_dir))
+    return build_portal_subject(crosswalk_rows(_payloads(spark, source_dir)))
 
 
 def final_link(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,6 +300,10 @@ def payload_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_payload_audit(_payloads(spark, source_dir))
 
 
+def subject_attribute_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return build_subject_attribute_history(_payloads(spark, source_dir))
+
+
 def probable_duplicate_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_probable_duplicate_subjects(_payloads(spark, source_dir))
 

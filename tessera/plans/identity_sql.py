@@ -133,6 +133,22 @@ FROM people a JOIN people b ON a.fn = b.fn AND a.ln = b.ln AND a.dob = b.dob AND
 WHERE a.fn <> '' AND a.ln <> '' AND a.dob <> ''"""
 
 
+SUBJECT_ATTRIBUTE_HISTORY_SQL = f"""WITH {ENTRIES_CTE},
+ranked AS (
+  SELECT d.subject_id, p.fetched_at, d.dob, d.organization_id, d.organization_subject_id,
+    row_number() OVER (PARTITION BY d.subject_id, p.fetched_at ORDER BY d.payload_id DESC, d.entry DESC) AS rn
+  FROM decoded d JOIN link_payloads p USING (payload_id)),
+marked AS (
+  SELECT *, (dob, organization_id, organization_subject_id) IS DISTINCT FROM
+    lag((dob, organization_id, organization_subject_id)) OVER (PARTITION BY subject_id ORDER BY fetched_at) AS new
+  FROM ranked WHERE rn = 1),
+periods AS (SELECT *, sum(CAST(new AS INTEGER)) OVER (PARTITION BY subject_id ORDER BY fetched_at) AS period FROM marked),
+grouped AS (SELECT subject_id, period, min(fetched_at) AS valid_from, any_value(dob) AS dob,
+    any_value(organization_id) AS organization_id, any_value(organization_subject_id) AS organization_subject_id,
+    count(*) AS n_fetches FROM periods GROUP BY subject_id, period)
+SELECT subject_id, valid_from, lead(valid_from) OVER (PARTITION BY subject_id ORDER BY period) AS valid_to, dob,
+  organization_id, organization_subject_id, n_fetches FROM grouped"""
+
 IDENTITY_FETCH_AUDIT_SQL = f"""WITH {ENTRIES_CTE},
 listing AS (SELECT protocol_id, unnest(CAST(body AS JSON[])) AS s FROM protocol_listings),
 listed AS (SELECT protocol_id, CAST({jfield('s', 'id')} AS BIGINT) AS data_source_id, {jfield('s', 'datasource')}::JSON AS d
@@ -161,6 +177,7 @@ LEFT JOIN subjects s USING (protocol_id, data_source_id) LEFT JOIN strays t USIN
 def identity_oracle_sql() -> dict[str, str]:
     return {
         "identity_fetch_audit": IDENTITY_FETCH_AUDIT_SQL,
+        "subject_attribute_history": SUBJECT_ATTRIBUTE_HISTORY_SQL,
         "decode_payloads": DECODE_PAYLOADS_SQL,
         "stage_link": STAGE_LINK_SQL,
         "hashed_link": HASHED_LINK_SQL,

@@ -93,7 +93,7 @@ def build_subject_timeline(subject: DataFrame, link: DataFrame, visits: DataFram
     visited = visits.select(F.col("sample_subject_id").alias("name"), F.col("visit_time_date").alias("event_date"),
                             "visit_id").distinct()
     collected = specimens.select(F.col("sample_subject_name").alias("name"),
-                                 F.col("collect_date_time").alias("event_date"), "aliquot_id").distinct()
+                                 F.col("collect_date_time").alias("event_date"), "aliquot_name").distinct()
 
     def counted(rows: DataFrame, who: str) -> DataFrame:
         return rows.where(F.col("event_date").isNotNull()).groupBy(who, "event_date").agg(F.count(F.lit(1)).alias("n"))
@@ -110,6 +110,61 @@ def build_subject_timeline(subject: DataFrame, link: DataFrame, visits: DataFram
                              F.date_diff("event_date", F.max("event_date").over(earlier)).cast("int"))
 
 
+def build_time_to_first_specimen(subject: DataFrame, link: DataFrame, specimens: DataFrame) -> DataFrame:
+    """Share of enrolled subjects, per sex, still without a specimen after so many days.
+
+    Subjects without one count as waiting up to the latest collection of all,
+    so they stay among those at risk until then.  Waits are counted per day
+    first, and the running shares are taken over these few rows.
+    """
+    cases = (subject.select("ehb_id", "sex", checked_date(F.col("date_enrolled"), "date_enrolled").alias("start"))
+             .groupBy("ehb_id", "sex").agg(F.min("start").alias("start")).where(F.col("start").isNotNull()))
+    collected = specimens.select(F.col("sample_subject_name").alias("name"), F.col("collect_date_time").alias("day")).dropna().distinct()
+    days = collected.join(lab_names(link), "name").select("ehb_id", "day").distinct()
+    last = specimens.agg(F.max("collect_date_time").alias("last"))
+    first = (cases.join(days, "ehb_id", "left").groupBy("ehb_id", "sex", "start")
+             .agg(F.min(F.when(F.col("day") >= F.col("start"), F.col("day"))).alias("first")))
+    waits = (first.join(F.broadcast(last)).select("sex", F.col("first").isNotNull().alias("ended"),
+                                                  F.date_diff(F.coalesce("first", "last"), "start").alias("days"))
+             .where(F.col("days") >= 0))
+    counts = waits.groupBy("sex", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("ended").alias("n_ended"))
+    onward = Window.partitionBy("sex").orderBy(F.desc("days"))
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(onward)).where(F.col("n_ended") > 0)
+    so_far = Window.partitionBy("sex").orderBy("days")
+    return at_risk.select("sex", "days", "n_at_risk", "n_ended",
+                          F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(so_far).alias("share_waiting"))
+
+
+WITHHELD = "*"
+
+
+def build_anonymous_cohort_release(subject: DataFrame, link: DataFrame, k: int = 5, max_share: float = 0.01) -> DataFrame:
+    """Counts of subjects by demographics, generalised for all alike until nearly every group has ``k`` or more.
+
+    Of the ways that leave at most ``max_share`` of the subjects in smaller
+    groups, the one that withholds least is released, without those groups.
+    Subjects are counted per combination once; all ways then work on the counts.
+    """
+    born = link.groupBy("ehb_id").agg(F.year(F.min("dob")).alias("year"))
+    people = subject.groupBy("ehb_id").agg(*[F.min(c).alias(c) for c in ("race", "ethnicity", "sex")]).join(born, "ehb_id", "left")
+    counts = people.groupBy("year", "race", "ethnicity", "sex").agg(F.count(F.lit(1)).alias("n"))
+    year, decade = F.col("year"), (F.floor(F.col("year") / 10) * 10).cast("int")
+    ways = [F.struct(F.lit(birth).alias("birth"), *[F.lit(c in kept).alias(f"keeps_{c}") for c in ("race", "ethnicity", "sex")],
+                     F.lit((birth == 2) + 3 - len(kept)).alias("n_withheld"),
+                     (year, decade, F.lit(None).cast("int"))[birth].alias("birth_year"),
+                     *[(F.col(c) if c in kept else F.lit(WITHHELD)).alias(c) for c in ("race", "ethnicity", "sex")])
+            for birth in range(3) for m in range(4) for kept in combinations(("race", "ethnicity", "sex"), m)]
+    way = ["n_withheld", "birth", "keeps_race", "keeps_ethnicity", "keeps_sex"]
+    groups = checkpointed(counts.select(F.explode(F.array(*ways)).alias("w"), "n").select("w.*", "n")
+                          .groupBy(*way, "birth_year", "race", "ethnicity", "sex").agg(F.sum("n").alias("n_subjects")))
+    small = F.coalesce(F.sum(F.when(F.col("n_subjects") < k, F.col("n_subjects"))), F.lit(0))
+    best = (groups.groupBy(*way).agg(small.alias("n_small"), F.sum("n_subjects").alias("n"))
+            .where(F.col("n_small") <= max_share * F.col("n"))
+            .orderBy("n_withheld", "birth", "n_small", F.desc("keeps_race"), F.desc("keeps_ethnicity")).limit(1))
+    return (groups.where(F.col("n_subjects") >= k).join(F.broadcast(best.select(*way)), way)
+            .select("birth_year", "race", "ethnicity", "sex", "n_subjects"))
+
+
 def build_source_reconciliation(link: DataFrame, study_ids: DataFrame, names: DataFrame) -> DataFrame:
     """Ids that only the crosswalk or only the form or lab system knows, and ids shared by subjects.
 
@@ -162,6 +217,19 @@ def subject_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
                                   LB.specimen_rows(src))
 
 
+def time_to_first_specimen(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = FM.FormInputs(spark, source_dir)
+    link = checkpointed(f.link())
+    return build_time_to_first_specimen(FM.subject_rows(f.form(FM.DEMOGRAPHICS), link), link,
+                                        LB.specimen_rows(Sources(spark, source_dir)))
+
+
+def anonymous_cohort_release(spark: SparkSession, source_dir: str, k: int = 5, max_share: float = 0.01) -> DataFrame:
+    f = FM.FormInputs(spark, source_dir)
+    link = checkpointed(f.link())
+    return build_anonymous_cohort_release(FM.subject_rows(f.form(FM.DEMOGRAPHICS), link), link, k, max_share)
+
+
 def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     f = FM.FormInputs(spark, source_dir)
     return build_source_reconciliation(f.link(), stage_records(f.exports, f.dictionary).select("study_id"),

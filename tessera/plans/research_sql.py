@@ -34,7 +34,7 @@ dated AS (
   UNION ALL SELECT ehb_id, CAST(created AS DATE), 'linked', external_system_id || ':' || external_id FROM final_link
   UNION ALL SELECT n.ehb_id, v.visit_time_date, 'lab_visit', CAST(v.visit_id AS VARCHAR)
     FROM lab_visit_rows v JOIN names n ON n.name = v.sample_subject_id
-  UNION ALL SELECT n.ehb_id, s.collect_date_time, 'collected', CAST(s.aliquot_id AS VARCHAR)
+  UNION ALL SELECT n.ehb_id, s.collect_date_time, 'collected', s.aliquot_name
     FROM specimens s JOIN names n ON n.name = s.sample_subject_name),
 days AS (SELECT ehb_id, event_date, lag(event_date) OVER (PARTITION BY ehb_id ORDER BY event_date) AS before
          FROM (SELECT DISTINCT ehb_id, event_date FROM dated WHERE event_date IS NOT NULL))
@@ -53,6 +53,44 @@ UNION ALL SELECT system, id, 'unknown_record', n FROM links ANTI JOIN known USIN
 UNION ALL SELECT system, id, 'shared', n FROM links WHERE n > 1 AND id <> ''"""
 
 
+TIME_TO_FIRST_SPECIMEN_SQL = f"""WITH {BASE}, {SPECIMENS_CTE},
+cases AS (SELECT ehb_id, sex, min(CAST(date_enrolled AS DATE)) AS start FROM subject GROUP BY ehb_id, sex
+          HAVING min(CAST(date_enrolled AS DATE)) IS NOT NULL),
+days AS (SELECT DISTINCT l.ehb_id, s.collect_date_time AS day FROM specimens s
+         JOIN final_link l ON l.external_system_id = 2 AND l.external_id = s.sample_subject_name),
+firsts AS (SELECT c.ehb_id, c.sex, c.start, min(d.day) AS first FROM cases c
+           LEFT JOIN days d ON d.ehb_id = c.ehb_id AND d.day >= c.start GROUP BY ALL),
+waits AS (SELECT sex, first IS NOT NULL AS ended,
+            coalesce(first, (SELECT max(collect_date_time) FROM specimens)) - start AS days FROM firsts),
+ends AS (SELECT sex, days, count(*) AS n_ended FROM waits WHERE ended GROUP BY sex, days),
+risk AS (SELECT e.sex, e.days, e.n_ended, count(*) AS n_at_risk FROM ends e
+         JOIN waits w ON w.sex IS NOT DISTINCT FROM e.sex AND w.days >= e.days GROUP BY ALL)
+SELECT sex, CAST(days AS INTEGER) AS days, n_at_risk, n_ended,
+  product(1 - n_ended / n_at_risk) OVER (PARTITION BY sex ORDER BY days) AS share_waiting FROM risk"""
+
+ANONYMOUS_COHORT_RELEASE_SQL = f"""WITH {BASE},
+people AS (
+  SELECT ehb_id, min(race) AS race, min(ethnicity) AS ethnicity, min(sex) AS sex,
+    (SELECT year(min(dob)) FROM final_link l WHERE l.ehb_id = s.ehb_id) AS year FROM subject s GROUP BY ehb_id),
+ways AS (
+  SELECT * FROM (VALUES (0), (1), (2)) b(birth), (VALUES (0), (1)) r(no_race), (VALUES (0), (1)) e(no_ethnicity),
+    (VALUES (0), (1)) s(no_sex)),
+groups AS (
+  SELECT birth, no_race, no_ethnicity, no_sex,
+    CAST(CASE birth WHEN 0 THEN year WHEN 1 THEN year // 10 * 10 END AS INTEGER) AS birth_year,
+    if(no_race = 1, '*', race) AS race, if(no_ethnicity = 1, '*', ethnicity) AS ethnicity, if(no_sex = 1, '*', sex) AS sex,
+    count(*) AS n_subjects
+  FROM people, ways GROUP BY ALL),
+best AS (
+  SELECT birth, no_race, no_ethnicity, no_sex FROM groups GROUP BY birth, no_race, no_ethnicity, no_sex
+  HAVING coalesce(sum(n_subjects) FILTER (WHERE n_subjects < 5), 0) <= 0.01 * sum(n_subjects)
+  ORDER BY CAST(birth = 2 AS INTEGER) + no_race + no_ethnicity + no_sex, birth,
+    coalesce(sum(n_subjects) FILTER (WHERE n_subjects < 5), 0), no_race, no_ethnicity LIMIT 1)
+SELECT birth_year, race, ethnicity, sex, n_subjects FROM groups JOIN best USING (birth, no_race, no_ethnicity, no_sex)
+WHERE n_subjects >= 5"""
+
+
 def research_oracle_sql() -> dict[str, str]:
     return {"specimen_catalog": SPECIMEN_CATALOG_SQL, "cohort_feasibility": COHORT_FEASIBILITY_SQL,
-            "subject_timeline": SUBJECT_TIMELINE_SQL, "source_reconciliation": SOURCE_RECONCILIATION_SQL}
+            "subject_timeline": SUBJECT_TIMELINE_SQL, "source_reconciliation": SOURCE_RECONCILIATION_SQL,
+            "time_to_first_specimen": TIME_TO_FIRST_SPECIMEN_SQL, "anonymous_cohort_release": ANONYMOUS_COHORT_RELEASE_SQL}

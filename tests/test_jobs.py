@@ -98,6 +98,21 @@ def test_cleanup_leaves_no_identifying_files(spark, sf001):
     assert not [f for n in (jobs.RAW_LINK, jobs.HASHED_LINK) for f in glob.glob(f"{root}/{n}/*")]
 
 
+def test_later_cleanup_names_what_earlier_runs_left(spark, sf001):
+    tables = [jobs.RAW_LINK, jobs.HASHED_LINK]
+    first = TableStore(spark, scratch_path(spark, "test-later"))
+    jobs.run_staging_job(spark, sf001, first, "identity")
+    first.replace({jobs.HASHED_LINK: identity.build_hashed_link(first.read(jobs.RAW_LINK))})
+    later = TableStore(spark, first.root)
+    assert later.unused_folders(tables) == []
+    assert all(jobs.run_cleanup_job(later, remove_own_data=True).values())
+    left = later.unused_folders(tables)
+    assert len(left) == 2 and all(first.run_id in f for f in left)
+    # Continued under its own run id, the first run takes its files away itself.
+    jobs.run_cleanup_job(TableStore(spark, first.root, first.run_id), remove_own_data=True)
+    assert later.unused_folders(tables) == []
+
+
 def test_merge_with_repeated_name_publishes_nothing(spark, sf001, odd):
     store = TableStore(spark, scratch_path(spark, "test-merge"))
     jobs.merge_specimen_snapshot(spark, sf001, store)

@@ -49,7 +49,7 @@ def test_rr_dates(spark):
         datetime.date(2149, 1, 5), datetime.date(2050, 1, 5)]
 
 
-@pytest.mark.parametrize("bad", ["31-FEB-15", "05-XYZ-14", "2014-01-05", "5 JAN 14"])
+@pytest.mark.parametrize("bad", ["5-jan-14\n", "31-FEB-15", "05-XYZ-14", "2014-01-05", "5 JAN 14"])
 def test_rr_date_rejects_bad_text(spark, bad):
     with pytest.raises(Exception, match="not a d-mon-yy date"):
         one(spark, lambda c: S.parse_rr_date(c, 2025), bad)
