@@ -208,7 +208,7 @@ class Counter:
         return out
 
 
-def _byte_letters() -> dict[str, str]:
+def byte_letters() -> dict[str, str]:
     """The printable letter that byte-level vocabularies write for each byte, back to the byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -223,7 +223,7 @@ def load_counter(path: str) -> tuple[Counter, tuple[str, ...]]:
     pre = spec["pre_tokenizer"] or {}
     if spec["model"]["type"] != "BPE" or pre.get("type") != "ByteLevel" or pre.get("add_prefix_space") or spec["normalizer"]:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    letters = _byte_letters()
+    letters = byte_letters()
     ranks: dict[str, int] = {}
     for i, pair in enumerate(spec["model"]["merges"]):
         left, right = pair.split(" ") if isinstance(pair, str) else pair

@@ -13,9 +13,12 @@ file's end let a reader fetch any stretch without reading the rest:
 from __future__ import annotations
 
 import io
+import json
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,6 +26,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyarrow import fs
 from pyspark import SparkFiles
@@ -30,14 +34,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm.token_counts import slices
+from tessera.llm.token_counts import byte_letters, slices
 
 MAGIC = b"TOKPLANE"
 FOOTER = struct.Struct("<QI8s")
 BLOCK_IDS = 1 << 16
 # Letters of the distinct words that a worker remembers, about, and token numbers read at a time.
-MAX_LETTERS = 5_000_000
+MAX_LETTERS = 8_000_000
 READ_IDS = 1 << 20
+# Parts of words whose tokens a worker remembers.
+MAX_PARTS = 200_000
+# How a tokenizer file says that texts are composed and in lower case, cut by a pattern, and read as bytes.
+USUAL_FORM = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+USUAL_SPLIT = {"type": "Split", "behavior": "Removed", "invert": True}
+USUAL_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+LATIN = re.compile("[!-~¡-ɏ]+")
 
 
 def pack(numbers: np.ndarray, bits: int = 8) -> list[bytes]:
@@ -150,11 +162,45 @@ class TokenFile:
         return np.concatenate(found)[start - first * BLOCK_IDS:stop - first * BLOCK_IDS]
 
 
+class _Numbers(dict):
+    """Numbers new keys in the order of their coming, and lists them."""
+
+    def __init__(self, *keys):
+        super().__init__(zip(keys, range(len(keys))))
+        self.new: list = []
+
+    def __missing__(self, key) -> int:
+        self.new.append(key)
+        number = self[key] = len(self)
+        return number
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once; ``end_id`` follows every text."""
+    """Encodes texts with a tokenizer that drops white space, each distinct word once; ``end_id`` follows every text.
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self.tokenizer, self.end_id = tokenizer, end_id
+    The library takes long to normalise and split a word.  Where it does that
+    in the usual way (composed, in lower case, by one pattern, as bytes), words
+    of Latin letters are split here and only their parts go to its model.
+    """
+
+    def __init__(self, path: str, end_id: int):
+        self.tokenizer, self.end_id = Tokenizer.from_file(path), end_id
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        self.specials = [t["content"] for t in spec["added_tokens"]]
+        split = (spec["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+        usual = (spec["normalizer"] == USUAL_FORM and len(split) == 2 and split[1] == USUAL_BYTES
+                 and {k: v for k, v in split[0].items() if k != "pattern"} == USUAL_SPLIT and "Regex" in split[0]["pattern"])
+        self.pattern = regex.compile(split[0]["pattern"]["Regex"]) if usual else None
+        letters = {ord(byte): letter for letter, byte in byte_letters().items()}
+        model = self.tokenizer.model
+
+        @lru_cache(MAX_PARTS)
+        def part(text: str) -> bytes:
+            found = model.tokenize(text if text.isascii() else text.encode().decode("latin-1").translate(letters))
+            return array("I", [t.id for t in found]).tobytes()
+
+        self.part = part
         whole, *parts = self._library(["a b  c\nd", "a", "b", "c", "d"])
         if whole != sum(parts, []):
             raise ValueError("the tokenizer does not drop white space")
@@ -162,24 +208,31 @@ class WordEncoder:
 
     def _forget(self) -> None:
         """Words encoded so far: their numbers, and the tokens of all in one array; None stands for a text's end."""
-        self.words: dict[str | None, int] = {None: 0}
+        self.words = _Numbers(None)
         self.flat, self.ends, self.letters = np.array([self.end_id], np.uint32), np.array([0, 1]), 0
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _tokens(self, words: list[str]) -> list[bytes]:
+        """Tokens of each word, four bytes each; as bytes they cost the garbage collector nothing."""
+        latin = [self.pattern is not None and LATIN.fullmatch(w) is not None and not any(s in w for s in self.specials) for w in words]
+        others = iter(self._library([w for w, known in zip(words, latin) if not known]))
+        return [b"".join(map(self.part, self.pattern.findall(w.lower()))) if known else array("I", next(others)).tobytes()
+                for w, known in zip(words, latin)]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, its end included, and the tokens of all."""
         if self.letters > MAX_LETTERS:
             self._forget()
         words = [w for text in texts for w in (*text.replace("\n", " ").split(" "), None)]
-        new = list(set(words).difference(self.words))
-        found = self._library(new)
-        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.letters += sum(map(len, new))
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found], dtype=np.int64))
         codes = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if new := self.words.new:
+            self.words.new = []
+            found = self._tokens(new)
+            self.letters += sum(map(len, new))
+            self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(found), np.uint32)])
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(list(map(len, found)), dtype=np.int64) // 4)
         starts, taken = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         ends = np.cumsum(taken)
         ids = self.flat[np.arange(taken.sum()) + np.repeat(starts - ends + taken, taken)]
@@ -188,7 +241,7 @@ class WordEncoder:
 
 @lru_cache(1)
 def load_encoder(path: str, end_id: int) -> WordEncoder:
-    return WordEncoder(Tokenizer.from_file(path), end_id)
+    return WordEncoder(path, end_id)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, text: str = "text",
