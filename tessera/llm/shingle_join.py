@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 
 from tessera.llm.token_counts import slices
 from tessera.operators.graph import edge_components
+from tessera.operators.skew import salted_join
 from tessera.session import require_checkpoint_dir
 
 # Frequent shingles put last, those in most documents first; bounds the broadcast to 8 MB.
 # The order holds for any choice, so this changes the work only.
 FREQUENT = 500_000
 # Shingles counted at a time, and repeats among them from which one may be frequent.
-COUNTED = 3_000_000
-REPEATS = 4
-ORDERS = 3
+COUNTED = 2_000_000
+REPEATS = 3
+FURTHER_ORDERS = 2
+# Characters of texts handled at a time; bounds the memory of a worker.
+SLICE_CHARS = 250_000
 SKETCH = 12
 SKETCH_KEYS = 4
 SKETCH_AGREES = 8
@@ -44,10 +47,11 @@ NEEDED_BITS = 23
 SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
-LISTED_BITS = 24
+LISTED_BITS = 22
+POWER_BITS = 19
 
 
-@lru_cache(1)
+@lru_cache(2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2**64."""
     found = []
@@ -77,7 +81,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(b" " + b" ".join(parts) + b" ", np.uint8)
     edges = np.flatnonzero(np.diff(SPACES[data])) + 1
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(max(21, len(data).bit_length()))
+    power, inverse = _powers(max(POWER_BITS, len(data).bit_length()))
     sums = np.cumsum(BYTES[data] * power[:len(data)])
     found = mix((sums[ends - 1] - sums[starts - 1]) * inverse[starts], 0)
     return found, np.searchsorted(starts, np.cumsum([len(p) + 1 for p in parts]))
@@ -113,10 +117,10 @@ class FrequentShingles:
         self.listed = np.zeros(1 << LISTED_BITS, bool)
         self.listed[self.names >> np.uint64(64 - LISTED_BITS)] = True
 
-    def first(self, found: np.ndarray, order: int, least: int) -> np.ndarray:
-        """The shingles of a set that a similar set must share one of, in the given order of all shingles."""
+    def first(self, found: np.ndarray, least: int) -> np.ndarray:
+        """The shingles of a set that a similar set must share one of, frequent ones last."""
         number = len(found) - -(-least * len(found) // 100) + 1
-        place = mix(found, order + 2) >> np.uint64(20)
+        place = mix(found, 2) >> np.uint64(20)
         often = np.flatnonzero(self.listed[found >> np.uint64(64 - LISTED_BITS)])
         at = np.minimum(np.searchsorted(self.names, found[often]), len(self.names) - 1)
         same = self.names[at] == found[often] if len(self.names) else at < 0
@@ -130,7 +134,7 @@ def frequent_shingles(rows: DataFrame, size: int, most: int = FREQUENT) -> Frequ
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, n = [], 0
         for frame in frames:
-            for a, b in slices(frame.text):
+            for a, b in slices(frame.text, SLICE_CHARS):
                 held += shingles(frame.text.iloc[a:b].tolist(), size)
                 n += sum(map(len, held[a - b:]))
                 if n > COUNTED:
@@ -172,31 +176,65 @@ def needed_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.where(needed(bit))
 
 
-def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int, frequent=None) -> DataFrame:
-    """Those of the pairs ``(a, b)`` whose sets are similar enough.
+def extract(found: np.ndarray, least: int) -> tuple[int, list[int], list[bytes]]:
+    """First shingles of a set under each further order, as 16-bit numbers, to tell whether a similar set is possible.
 
-    With ``frequent``, pairs must first share a leading shingle under every further order.
+    Of sets with at least ``needed`` shingles in common, the first ones share
+    ``share`` or more if each extract goes that far beyond the shingles that may
+    differ.  Returns ``share``, and for each order how many shingles fell
+    together with others, and the numbers.
     """
+    needed = -(-least * len(found) // 100)
+    share = min(needed, max(1, len(found) // 8))
+    number = len(found) - needed + share
+    numbers = [np.unique(np.partition(mix(found, 3 + k), number - 1)[:number].astype(np.uint16)) for k in range(FURTHER_ORDERS)]
+    return share, [number - len(n) for n in numbers], [n.tobytes() for n in numbers]
+
+
+def may_link(a: tuple, b: tuple) -> bool:
+    """Whether two sets with these extracts may be similar enough; never false for sets that are."""
+    return all(len(np.intersect1d(np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16), True)) + lost >= min(a[0], b[0])
+               for lost, x, y in zip(a[1], a[2], b[2]))
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """``pairs(a, b)`` with a column of the rows that ``a`` and ``b`` name."""
+    return (pairs.join(rows.select(F.col("id").alias("a"), F.col(column).alias(f"{column}_a")), "a")
+            .join(rows.select(F.col("id").alias("b"), F.col(column).alias(f"{column}_b")), "b"))
+
+
+def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose sets are similar enough."""
+    def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i, j in slices(frame.text, SLICE_CHARS):
+                part = frame.iloc[i:j]
+                yield pd.DataFrame({"id": part.id.array, "extract": [
+                    dict(zip(("share", "lost", "numbers"), extract(s, least))) if len(s) else None for s in shingles(part.text.tolist(), size)]})
+
+    def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keep = [x is not None and y is not None and may_link(tuple(x.values()), tuple(y.values()))
+                    for x, y in zip(frame.extract_a, frame.extract_b)]
+            yield frame.loc[keep, ["a", "b"]]
+
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = dict(zip(frame.a, frame.text_a)) | dict(zip(frame.b, frame.text_b))
-            names, known = list(texts), {}
-            for i, j in slices(pd.Series(texts.values(), dtype=object)):
-                known |= zip(names[i:j], shingles([texts[n] for n in names[i:j]], size))
-            keep = np.ones(len(frame), bool)
-            for k in range(1, ORDERS if frequent else 1):
-                left = set(frame.a[keep]) | set(frame.b[keep])
-                first = {n: frequent.value.first(known[n], k, least) for n in left}
-                keep[keep] = [bool(len(np.intersect1d(first[a], first[b], True))) for a, b in zip(frame.a[keep], frame.b[keep])]
-            both = np.array([len(np.intersect1d(known[a], known[b], True)) if k else 0 for a, b, k in zip(frame.a, frame.b, keep)])
-            sizes = np.array([len(known[a]) + len(known[b]) for a, b in zip(frame.a, frame.b)])
-            yield frame.loc[(both > 0) & (100 * both >= least * (sizes - both)), ["a", "b"]]
+            length = frame.text_a.str.len() + frame.text_b.str.len()
+            for _, part in frame.groupby((length.cumsum() - length) // SLICE_CHARS):
+                texts = dict(zip(part.a, part.text_a)) | dict(zip(part.b, part.text_b))
+                known = dict(zip(texts, shingles(list(texts.values()), size)))
+                both = np.array([len(np.intersect1d(known[a], known[b], True)) for a, b in zip(part.a, part.b)])
+                sizes = np.array([len(known[a]) + len(known[b]) for a, b in zip(part.a, part.b)])
+                yield part.loc[(both > 0) & (100 * both >= least * (sizes - both)), ["a", "b"]]
+
+    def needed(pairs: DataFrame) -> DataFrame:
+        return needed_rows(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     pairs = pairs.checkpoint()
-    texts = needed_rows(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInPandas(compare, "a long, b long").checkpoint())
+    extracts = needed(pairs).mapInPandas(describe, "id long, extract struct<share int, lost array<int>, numbers array<binary>>")
+    likely = _with_both(pairs, extracts, "extract").mapInPandas(select, "a long, b long").checkpoint()
+    return _with_both(likely, needed(likely), "text").mapInPandas(compare, "a long, b long").checkpoint()
 
 
 def possible_pairs(left: DataFrame, right: DataFrame, condition: Column, least: int) -> DataFrame:
@@ -243,7 +281,7 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
         factors = np.random.default_rng(2).integers(1 << 62, 1 << 63, SKETCH, np.uint64) | np.uint64(1)
         for frame in frames:
             out = []
-            for found in (f for a, b in slices(frame.text) for f in shingles(frame.text.iloc[a:b].tolist(), size)):
+            for found in (f for a, b in slices(frame.text, SLICE_CHARS) for f in shingles(frame.text.iloc[a:b].tolist(), size)):
                 marks = [(found * factor).min() for factor in factors] if len(found) else []
                 out.append((len(found), int(found.sum(dtype=np.uint64).view(np.int64)),
                             int(np.bitwise_xor.reduce(mix(found, 99)).view(np.int64)), np.array(marks, np.uint64).view(np.int64)))
@@ -255,7 +293,10 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
     some = sets.where((F.col("n") > 0) & F.col("id").isNotNull())
     equal = ["n", "total", "parity"]
     firsts = some.groupBy(*equal).agg(F.min(F.struct("id", "sketch")).alias("first")).select(*equal, "first.*")
-    copies = some.select("id", *equal).join(firsts.select(*equal, F.col("id").alias("b")), equal).select(F.col("id").alias("a"), "b")
+    # One text may have very many copies, which are dealt to several tasks.
+    holders = firsts.select("total", F.col("n").alias("n_b"), F.col("parity").alias("parity_b"), F.col("id").alias("b"))
+    copies = (salted_join(some.select("id", *equal), holders, "total", ["id"])
+              .where((F.col("n") == F.col("n_b")) & (F.col("parity") == F.col("parity_b"))).select(F.col("id").alias("a"), "b"))
 
     # Links through one document for all that share a mark of the sketch and agree in most others.
     marks = firsts.select("id", "sketch", F.posexplode(F.slice("sketch", 1, SKETCH_KEYS)).alias("k", "mark"))
@@ -268,10 +309,10 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for a, b in slices(frame.text):
+            for a, b in slices(frame.text, SLICE_CHARS):
                 part = frame.iloc[a:b]
                 sets = shingles(part.text.tolist(), size)
-                first = [shared.value.first(s, 0, least) if len(s) else s for s in sets]
+                first = [shared.value.first(s, least) if len(s) else s for s in sets]
                 n = [len(f) for f in first]
                 yield pd.DataFrame({"token": np.concatenate(first).view(np.int64), "id": np.repeat(part.id.to_numpy(np.int64), n),
                                     "place": np.concatenate([np.arange(k, dtype=np.int32) for k in n]),
@@ -296,7 +337,7 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, text: str
     between = (open_.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where(F.col("low") < F.col("high")).select("token"))
     left = open_.join(between, "token")
-    far = linked(possible_pairs(left, left, F.col("id") < F.col("id_b"), least).select("a", "b"), rows, size, least, shared)
+    far = linked(possible_pairs(left, left, F.col("id") < F.col("id_b"), least).select("a", "b"), rows, size, least)
     found = edge_components(copies.unionByName(near).unionByName(far)).withColumnRenamed("node", "id")
     return (sets.join(found, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
