@@ -14,6 +14,8 @@ earlier document has word for word are dropped too, so nothing is left of a copy
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +42,44 @@ def template_keys(line: Column, distinctive_words: int = DISTINCTIVE_WORDS) -> C
         n, fixed = F.size(words), F.size(F.array_remove(words, FIELD))
         step = F.greatest(F.ceil((n - LEADING_WORDS) / STRETCHES).cast("int"), F.lit(0))
         lead = F.xxhash64(n, F.slice(words, 1, LEADING_WORDS))
-        parts = [F.xxhash64(F.slice(words, step * k + 1 + LEADING_WORDS, step)) for k in range(STRETCHES)]
+        stretches = [F.slice(words, step * k + 1 + LEADING_WORDS, step) for k in range(STRETCHES)]
+        parts = [F.xxhash64(s) for s in stretches]
         whole = F.struct(F.xxhash64(lead, *parts).alias("key"), (fixed < distinctive_words).alias("short"))
+        # Only words that the template fixes count, so that all its lines agree on whether it is short.
         fields = [F.struct(F.xxhash64(F.lit(k), lead, *(p for j, p in enumerate(parts) if j != k)).alias("key"),
-                           (fixed - step < distinctive_words).alias("short")) for k in range(STRETCHES)]
+                           (fixed - F.size(F.array_remove(stretches[k], FIELD)) < distinctive_words).alias("short")) for k in range(STRETCHES)]
         return F.when(n >= LEADING_WORDS + STRETCHES, F.array(whole, *fields)).otherwise(F.array(whole))
 
     found = F.transform(F.array(words), keys)[0]
     return F.when(F.trim(line) == "", F.array().cast("array<struct<key:bigint,short:boolean>>")).otherwise(found)
 
 
+def _lost_lines(lines: DataFrame) -> DataFrame:
+    """``(id, at, source)`` of lines that go, from ``lines(id, at, key, first)`` of recurring templates.
+
+    A line goes for a line of the same template in the first document that has
+    one, but only if that line stays.  It may have gone for another template
+    that both share no words of; the lines that counted on it are then looked at
+    again among themselves.
+    """
+    lost = []
+    while True:
+        later = lines.where(F.col("id") != F.col("first"))
+        behind = later.select("id", "at").distinct()
+        held = lines.where(F.col("id") == F.col("first")).join(behind, ["id", "at"], "left_anti").select("key").distinct()
+        lost.append(later.join(held, "key", "left_semi").groupBy("id", "at").agg(F.max("first").alias("source")).checkpoint())
+        rest = lines.drop("first").join(behind, ["id", "at"], "left_semi").join(lost[-1], ["id", "at"], "left_anti")
+        lines = rest.join(rest.groupBy("key").agg(F.min("id").alias("first")), "key").checkpoint()
+        if lines.isEmpty():
+            return reduce(DataFrame.unionByName, lost)
+
+
 def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
                          documents: int = DOCUMENTS, documents_if_short: int = DOCUMENTS_IF_SHORT) -> DataFrame:
     """``docs`` without the lines whose template recurs, and with ``dropped_lines``.
 
-    A template recurs if that many documents have it; the document with the
-    smallest id keeps its lines, so no content is lost.  Where that leaves a
+    A template recurs if that many documents have it; a line goes only for one
+    that stays in an earlier document, so no content is lost.  Where that leaves a
     document no long line, its other lines are dropped as well if they are equal
     to lines of the latest document that it lost lines to.  Repeats within one
     document stay, as do blank lines.  A null text stays null, and a row with a
@@ -70,8 +94,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "
     keys = lines.select("id", "at", F.inline(F.arrays_zip("key", "short")))
     seen = (keys.groupBy("key", "short").agg(F.countDistinct("id").alias("n"), F.min("id").alias("first"))
             .where(F.col("n") >= F.when(F.col("short"), documents_if_short).otherwise(documents)))
-    recurring = (keys.join(seen.select("key", "first"), "key").where(F.col("id") != F.col("first"))
-                 .groupBy("id").agg(F.collect_set("at").alias("recurring"), F.max("first").alias("source")).checkpoint())
+    found = _lost_lines(keys.drop("short").join(seen.select("key", "first"), "key").checkpoint())
+    recurring = found.groupBy("id").agg(F.collect_set("at").alias("recurring"), F.max("source").alias("source")).checkpoint()
     whole = lines.select("id", "at", "line", F.col("short")[0].alias("short"))
     # A copy lost a line to its original, which is then the latest source, or both lost the same lines and stay equal.
     rest = (whole.join(recurring, "id").where(~F.array_contains("recurring", F.col("at")))
@@ -79,10 +103,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "
             .where("short").select("id", "source", F.inline("rest")))
     copied = rest.join(whole.select(F.col("id").alias("source"), "line"), ["source", "line"], "left_semi")
     dropped = (recurring.select("id", F.explode("recurring").alias("at")).union(copied.select("id", "at"))
-               .groupBy("id").agg(F.collect_set("at").alias("_dropped")))
-    gone = F.coalesce(F.col("_dropped"), F.array().cast("array<int>"))
-    kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(gone, at))
+               .groupBy("id").agg(F.collect_set("at").alias("gone")))
+    gone = F.coalesce(dropped["gone"], F.array().cast("array<int>"))
+    kept = F.filter(F.split(docs[text], "\n"), lambda line, at: ~F.array_contains(gone, at))
     return (docs.join(dropped.hint("shuffle_hash"), docs[id_column] == dropped.id, "left")
-            .select(*(F.when(F.size(gone) == 0, F.col(text)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text
+            .select(*(F.when(F.size(gone) == 0, docs[text]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text
                       else docs[c] for c in docs.columns if c != "dropped_lines"),
                     F.size(gone).alias("dropped_lines")))

@@ -1,5 +1,6 @@
 """Text operators against the tokenizer libraries, plain regular expressions, brute force and held-out rows."""
 
+import itertools
 import os
 import random
 import re
@@ -68,6 +69,22 @@ def test_language_of_held_out_texts(spark, sf01, odd_docs):
     assert language_id.with_language(odd_docs, empty).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    rng = random.Random(6)  # made-up languages, each of a few syllables of its own
+    letters = [chr(c) for c in range(0x430, 0x450)]
+    speech = {f"l{i:02}": ["".join(rng.choices(letters, k=3)) for _ in range(4)] for i in range(70)}
+    rows = [(k, " ".join(rng.choices(s, k=30)), lang, "clash") for k, (lang, s) in enumerate([*speech.items()] * 6)]
+    docs = spark.createDataFrame([*rows, (999, "12", "l01", "clash"), (1000, None, None, "clash")], "doc_id long, text string, lang string, _language string")
+    model = language_id.train_language_model(docs.where("doc_id < 350"))
+    assert model.languages == sorted(speech)
+    got = {r.doc_id: r for r in language_id.with_language(docs, model).collect()}
+    assert all(got[k].lang_pred == lang for k, _, lang, _ in rows) and {got[i].lang_pred for i in (999, 1000)} == {"und"}
+    assert all(r._language == "clash" for r in got.values())
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", 100)
+    whole = {r.doc_id: r for r in language_id.with_language(docs, model).collect()}
+    assert all(whole[k].lang_pred == r.lang_pred and whole[k].score == pytest.approx(r.score) for k, r in got.items())
+
+
 def test_patterns_equal_plain_expressions(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -138,6 +155,36 @@ def test_nothing_is_left_of_a_copy(spark):
     assert got[10] == ("Menu\nowna", 0) and got[11] == ("ownb", 1) and got[30] == ("", 2)
 
 
+def test_a_dropped_template_stays_in_its_first_document(spark):
+    rng = random.Random(3)
+    number = itertools.count()
+
+    def words(n):  # made-up words without digits, all different
+        return ["".join("abcdefghij"[int(d)] for d in str(next(number))) + "x" for _ in range(n)]
+
+    fixed, other = words(15), words(12)
+    # Twelve documents whose variable stretch is text in some and numbers in others; two that share twelve fixed words.
+    docs = [" ".join(fixed[:12] + (["7", "8", "9"] if i % 2 else words(3))) for i in range(12)]
+    docs += [" ".join(other[:9] + (words(3) if i else ["1", "2", "3"]) + other[9:]) for i in range(2)]
+    for _ in range(25):  # lines that change one stretch after the other, so that neighbours share templates and others don't
+        line = words(19)
+        for k in rng.choices(range(4), k=rng.randrange(2, 7)):
+            docs.append(" ".join(line))
+            line[3 + 4 * k:7 + 4 * k] = words(4) if rng.random() < 0.8 else line[3 + 4 * k:7 + 4 * k]
+    rng.shuffle(docs)
+    table = spark.createDataFrame([(i, t, 1, 1) for i, t in enumerate(docs)], "doc_id long, text string, _dropped int, gone int")
+    got = {r.doc_id: r.dropped_lines for r in line_templates.drop_recurring_lines(table).collect()}
+    keys = {r.doc_id: {k.key: k.short for k in r.keys}
+            for r in table.select("doc_id", line_templates.template_keys(F.col("text")).alias("keys")).collect()}
+    assert len({(k, short) for found in keys.values() for k, short in found.items()}) == len({k for found in keys.values() for k in found})
+    stays = []
+    for i in range(len(docs)):  # brute force: a line goes for an earlier one that stays and shares a long template
+        goes = any(not short and k in keys[j] for j in stays for k, short in keys[i].items())
+        assert got[i] == goes, i
+        stays += [] if goes else [i]
+    assert 40 < len(stays) < len(docs) - 20
+
+
 def _classes(docs, size, least):
     """Brute force: every pair of sets."""
     sets = {}
