@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,26 +155,28 @@ def frequent_shingles(rows: DataFrame, size: int, most: int = FREQUENT) -> Frequ
     return FrequentShingles(names[order], np.minimum(found.n.to_numpy(np.int64), (1 << 20) - 1).astype(np.uint64)[order])
 
 
-def needed_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``id`` may be among ``ids``: others are left out by a bitmap of fixed size before any shuffle."""
-    def bits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def id_bit() -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(1 << NEEDED_BITS))
+
+
+def marked(bits: np.ndarray, at: pd.Series) -> np.ndarray:
+    at = at.to_numpy()
+    return bits[at >> 3] << (at & 7) & 128 > 0
+
+
+def needed_bits(pairs: DataFrame) -> Broadcast:
+    """A bitmap of fixed size that has the bits of all ids in ``pairs(a, b)``, to leave out most other rows early."""
+    def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(1 << NEEDED_BITS, bool)
         for frame in frames:
             seen[frame.bit] = True
         yield pd.DataFrame({"seen": [np.packbits(seen).tobytes()]})
 
-    bit = F.pmod(F.xxhash64("id"), F.lit(1 << NEEDED_BITS))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(id_bit().alias("bit"))
     seen = np.zeros(1 << NEEDED_BITS - 3, np.uint8)
-    for row in ids.select(bit.alias("bit")).coalesce(16).mapInPandas(bits, "seen binary").toLocalIterator():
+    for row in ids.coalesce(16).mapInPandas(collect, "seen binary").toLocalIterator():
         seen |= np.frombuffer(row.seen, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(seen)
-
-    @F.pandas_udf("boolean")
-    def needed(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy()
-        return pd.Series(shared.value[at >> 3] << (at & 7) & 128 > 0)
-
-    return rows.where(needed(bit))
+    return pairs.sparkSession.sparkContext.broadcast(seen)
 
 
 def extract(found: np.ndarray, least: int) -> tuple[int, list[int], list[bytes]]:
@@ -206,7 +209,8 @@ def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` whose sets are similar enough."""
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in frames:  # left out here and not before, as a filter in Python would keep another worker busy
+            frame = frame[marked(first.value, frame.bit)]
             for i, j in slices(frame.text, SLICE_CHARS):
                 part = frame.iloc[i:j]
                 yield pd.DataFrame({"id": part.id.array, "extract": [
@@ -228,13 +232,17 @@ def linked(pairs: DataFrame, rows: DataFrame, size: int, least: int) -> DataFram
                 sizes = np.array([len(known[a]) + len(known[b]) for a, b in zip(part.a, part.b)])
                 yield part.loc[(both > 0) & (100 * both >= least * (sizes - both)), ["a", "b"]]
 
-    def needed(pairs: DataFrame) -> DataFrame:
-        return needed_rows(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    @F.pandas_udf("boolean")
+    def fetched(at: pd.Series) -> pd.Series:
+        return pd.Series(marked(second.value, at))
 
     pairs = pairs.checkpoint()
-    extracts = needed(pairs).mapInPandas(describe, "id long, extract struct<share int, lost array<int>, numbers array<binary>>")
+    first = needed_bits(pairs)
+    extracts = (rows.select("id", "text", id_bit().alias("bit"))
+                .mapInPandas(describe, "id long, extract struct<share int, lost array<int>, numbers array<binary>>"))
     likely = _with_both(pairs, extracts, "extract").mapInPandas(select, "a long, b long").checkpoint()
-    return _with_both(likely, needed(likely), "text").mapInPandas(compare, "a long, b long").checkpoint()
+    second = needed_bits(likely)
+    return _with_both(likely, rows.where(fetched(id_bit())), "text").mapInPandas(compare, "a long, b long").checkpoint()
 
 
 def possible_pairs(left: DataFrame, right: DataFrame, condition: Column, least: int) -> DataFrame:
