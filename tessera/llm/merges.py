@@ -32,7 +32,7 @@ class MergeRules:
         """True if merging ``left + right`` gives back these two tokens."""
         known = self._apart.get((left, right))
         if known is None:
-            if len(self._apart) >= 2_000_000:  # bounds the memory of a long-lived worker
+            if len(self._apart) >= 200_000:  # bounds the memory of a long-lived worker
                 self._apart.clear()
             known = self._apart[left, right] = self.encode(left + right) == [left, right]
         return known

@@ -29,8 +29,10 @@ GAP = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 BASE = np.array(0x9E3779B97F4A7C15, np.uint64)
 # Characters of equal-length words searched at a time, and words remembered between batches.
-MATRIX_CHARS = 200_000
-MAX_WORDS = 1_500_000
+MATRIX_CHARS = 100_000
+MAX_WORDS = 300_000
+# Characters of texts encoded at a time; bounds the memory of a worker.
+SLICE_CHARS = 250_000
 # Piece number, inside the search, of a character that has no piece.
 UNKNOWN = 0
 
@@ -61,9 +63,9 @@ class PieceCodec:
         self.listed = np.zeros(1 << 20, bool)  # by the top bits of a hash: whether any piece has them
         self.listed[self.hashes >> np.uint64(44)] = True
         self.pair_keys, self.pair_apart = np.full(1 << 20, -1, np.int64), np.zeros(1 << 20, bool)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Words searched so far: their number, and the pieces of each in one array."""
         self.words: dict[str, int] = {}
         self.flat, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
@@ -167,7 +169,7 @@ class PieceCodec:
         if not texts:
             return []
         if len(self.words) > MAX_WORDS:
-            self._forget()
+            self.forget()
         split = [WORD.findall(GAP + t.replace(" ", GAP)) if t else [] for t in texts]
         words = [w for part in split for w in part]
         if new := set(words).difference(self.words):
@@ -204,12 +206,13 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", id_column:
     def convert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = load_codec(SparkFiles.get(name))
         for frame in frames:
-            for a, b in slices(frame.text):
+            for a, b in slices(frame.text, SLICE_CHARS):
                 part = frame.iloc[a:b]
                 pieces = codec.encode(part.text.tolist())
                 yield pd.DataFrame({
                     "id": part.id.array, "pieces": pieces, "n_pieces": [len(p) for p in pieces],
                     "restored": [codec.decode(p) == t.replace(GAP, " ") for p, t in zip(pieces, part.text)]})
+        codec.forget()  # the worker lives on and may do other work next
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
