@@ -92,9 +92,14 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "
              .select("id", "at", F.xxhash64("line").alias("line"), template_keys(F.col("line")).alias("t"))
              .select("id", "at", "line", "t.key", "t.short").checkpoint())
     keys = lines.select("id", "at", F.inline(F.arrays_zip("key", "short")))
-    seen = (keys.groupBy("key", "short").agg(F.countDistinct("id").alias("n"), F.min("id").alias("first"))
-            .where(F.col("n") >= F.when(F.col("short"), documents_if_short).otherwise(documents)))
-    found = _lost_lines(keys.drop("short").join(seen.select("key", "first"), "key").checkpoint())
+    # Lines are counted first, which takes one shuffle; documents only where that leaves a doubt.
+    needed = F.when(F.bool_or("short"), documents_if_short).otherwise(documents)
+    seen = (keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"), needed.alias("needed"))
+            .where((F.col("first") < F.col("last")) & (F.col("n") >= F.col("needed"))))
+    several = keys.drop("short").join(seen.select("key", "first", "needed"), "key").checkpoint()
+    few = (several.where(F.col("needed") > 2).groupBy("key", "needed").agg(F.countDistinct("id").alias("n"))
+           .where(F.col("n") < F.col("needed")).checkpoint())
+    found = _lost_lines(several.drop("needed").join(few.select("key"), "key", "left_anti"))
     recurring = found.groupBy("id").agg(F.collect_set("at").alias("recurring"), F.max("source").alias("source")).checkpoint()
     whole = lines.select("id", "at", "line", F.col("short")[0].alias("short"))
     # A copy lost a line to its original, which is then the latest source, or both lost the same lines and stay equal.
