@@ -1,4 +1,4 @@
-"""Jobs that change published tables instead of rebuilding them: refresh and withdrawal.
+"""Jobs that change published tables instead of rebuilding them: refresh, withdrawal and merging of subjects.
 
 Each job commits all its tables together, so a run that fails changes none of
 them, and running it again finishes or repeats it safely.
@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import pseudonym
+from tessera.operators.graph import edge_components
 from tessera.operators.publish import TableStore
 from tessera.plans import forms as FM
 from tessera.plans import jobs as J
 from tessera.plans import lab as LB
-from tessera.plans.identity import build_final_link, build_hashed_link, build_portal_subject, number_link
-from tessera.session import scratch_path
+from tessera.plans.identity import (
+    build_duplicate_entries,
+    build_final_link,
+    build_hashed_link,
+    build_portal_subject,
+    number_link,
+)
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.form_csv import collect_layouts, form_table
 from tessera.sources.tables import read_source
 
@@ -104,6 +112,34 @@ def withdraw_job(store: TableStore, forms: list[str], organization_id: str) -> l
     return out
 
 
+def merge_job(store: TableStore, pairs: DataFrame) -> list[tuple[str, int, int, int]]:
+    """Make one subject of all that ``pairs(a, b)`` of integer ids connect, under the smallest of their ids.
+
+    Returns (table, rows before, rows after, rows of merged subjects) for each
+    published table.  Rows change their subject only; the list of subjects
+    follows the crosswalk.  All tables change in one commit, and merging again
+    changes nothing.  A later refresh brings new rows under the ids that the
+    pages give, so merge again after it.
+    """
+    others = edge_components(pairs).where(F.col("node") != F.col("component"))
+    merges = checkpointed(others.select(pseudonym("node").alias("ehb_id"), F.col("component").cast("int").alias("_kept")))
+    kept = {"ehb_id": pseudonym("_kept"), "ehb_id_int": F.col("_kept")}
+
+    def merged(table: str) -> DataFrame:
+        rows = store.read(table)
+        return rows.join(merges, "ehb_id", "left").select(
+            *[F.coalesce(kept[c], F.col(c)).alias(c) if c in kept else c for c in rows.columns])
+
+    before = {t: tuple(store.read(t).join(merges, "ehb_id", "left").agg(F.count(F.lit(1)), F.count("_kept")).first())
+              for t in PUBLISHED}
+    changed = {t: merged(t) for t, (_, n) in before.items() if n and t != J.PORTAL_SUBJECT}
+    if J.FINAL_LINK in changed:
+        changed[J.PORTAL_SUBJECT] = build_portal_subject(changed[J.FINAL_LINK].select(F.col("ehb_id_int").alias("ehb_id")))
+    if changed:
+        store.replace(changed)
+    return [(t, total, store.count(t), n) for t, (total, n) in before.items()]
+
+
 # --- (spark, source_dir) variants on a fresh target ---------------------------------------------
 
 def run_etl_refresh(spark: SparkSession, source_dir: str, since: str = "2016-12-11 00:00:00") -> DataFrame:
@@ -128,3 +164,11 @@ def withdraw_subjects(spark: SparkSession, source_dir: str, organization_id: str
     forms = list(collect_layouts(read_source(spark, source_dir, "form_dictionary")))
     return spark.createDataFrame(withdraw_job(store, forms, organization_id),
                                  "table_name string, n_deleted bigint, n_left bigint")
+
+
+def merge_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the full job, then merge the subjects that share name and birth date."""
+    store = TableStore(spark, scratch_path(spark, "merge"))
+    J.run_etl_job(spark, source_dir, store)
+    return spark.createDataFrame(merge_job(store, build_duplicate_entries(read_source(spark, source_dir, "link_payloads"))),
+                                 "table_name string, n_before bigint, n_after bigint, n_merged bigint")

@@ -240,6 +240,14 @@ def build_probable_duplicate_subjects(payloads: DataFrame) -> DataFrame:
                         F.col("a.dob").alias("dob")).distinct()
 
 
+def build_duplicate_entries(payloads: DataFrame) -> DataFrame:
+    """The same duplicates as a star: each subject ``a`` with the smallest id ``b`` of its name and birth date."""
+    people = named_subjects(decode_entries(payloads))
+    first = people.groupBy("fn", "ln", "dob").agg(F.min("subject_id").alias("b"))
+    return (people.join(first, ["fn", "ln", "dob"]).where(F.col("subject_id") != F.col("b"))
+            .select(F.col("subject_id").alias("a"), "b"))
+
+
 def build_identity_components(raw_link: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Connected components of subjects that share a non-empty external record."""
     subjects = raw_link.select(F.col("ehb_id").alias("node")).distinct()

@@ -2,8 +2,9 @@
 
 The specimen catalogue lists what can be requested and who donated it, under
 research ids; feasibility counts tell whether a study finds enough donors; the
-timeline orders each subject's events; the reconciliation lists records that
-one system knows and another does not.
+timeline orders each subject's events; the release gives all facts under research
+ids, with days since enrolment instead of dates; the reconciliation lists records
+that one system knows and another does not.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tessera.sources.form_csv import stage_records
 from tessera.sources.tables import Sources
 
 CATALOG_TABLE = "specimen_catalog"
+RELEASE_TABLE = "research_release"
 CATALOG_FILTERS = ("sex", "ibd_flag", "sample_type", "collection_event_name")
 
 
@@ -165,6 +167,45 @@ def build_anonymous_cohort_release(subject: DataFrame, link: DataFrame, k: int =
             .select("birth_year", "race", "ethnicity", "sex", "n_subjects"))
 
 
+def _facts(rows: DataFrame, event: str | None, concepts: tuple[str, ...], value: str = "value_text") -> DataFrame:
+    """Distinct (ehb_id, event, concept, value), one for every column of ``concepts`` that is not null."""
+    kind = "double" if value == "value_number" else "string"
+    named = F.col(event) if event else F.lit(None).cast("string")
+    return (rows.select("ehb_id", named.alias("event"), *[F.col(c).cast(kind).alias(c) for c in concepts])
+            .unpivot(["ehb_id", "event"], list(concepts), "concept", value).where(F.col(value).isNotNull()).distinct())
+
+
+def build_research_release(subject: DataFrame, visit: DataFrame, medications: DataFrame, meal: DataFrame, link: DataFrame,
+                           visits: DataFrame, specimens: DataFrame) -> DataFrame:
+    """Clinical and lab facts as one long table that names subjects by research id only.
+
+    Only lab facts are dated, by days since the subject's first enrolment.
+    Facts are made distinct before they meet the crosswalk.
+    """
+    forms = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        _facts(visit, "visit_type", (*FM.BODY_MEASURES, *[c for c, _ in FM.LAB_VALUE_FIELDS]), "value_number"),
+        _facts(subject, None, ("sex", "race", "ethnicity", "given_birth", "num_children")),
+        _facts(visit, "visit_type", ("ibd_flag",)), _facts(medications, "visit_type", ("med_type",)),
+        _facts(meal, "meal_type", ("healthy",))])
+    people = link.select("ehb_id", research_id("ehb_id_int").alias("research_id")).distinct()
+    enrolled = subject.groupBy("ehb_id").agg(F.min(checked_date(F.col("date_enrolled"), "date_enrolled")).alias("start"))
+    donors = (lab_names(link).join(enrolled, "ehb_id", "left")
+              .select("name", research_id("ehb_id_int").alias("research_id"), "start"))
+
+    def dated(rows: DataFrame, name: str, date: str, event: str, concept: str, *more: str) -> DataFrame:
+        found = (rows.where(F.col(concept).isNotNull())
+                 .select(F.col(name).alias("name"), F.col(date).alias("date"), F.col(event).alias("event"),
+                         F.lit(concept).alias("concept"), F.col(concept).alias("value_text"), *more).distinct())
+        return found.join(donors, "name").withColumn("day", F.date_diff("date", "start"))
+
+    fact = ["research_id", "day", "event", "concept", "value_text"]
+    groups = dated(visits, "sample_subject_id", "visit_time_date", "visit_name", "sd_group_name").select(*fact).distinct()
+    samples = (dated(specimens, "sample_subject_name", "collect_date_time", "collection_event_name", "sample_type", "aliquot_name")
+               .groupBy(*fact).agg(F.countDistinct("aliquot_name").cast("double").alias("value_number")))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [forms.join(people, "ehb_id").drop("ehb_id"), groups, samples])
+    return every.select("research_id", "day", "event", "concept", "value_number", "value_text")
+
+
 def build_source_reconciliation(link: DataFrame, study_ids: DataFrame, names: DataFrame) -> DataFrame:
     """Ids that only the crosswalk or only the form or lab system knows, and ids shared by subjects.
 
@@ -230,6 +271,23 @@ def anonymous_cohort_release(spark: SparkSession, source_dir: str, k: int = 5, m
     return build_anonymous_cohort_release(FM.subject_rows(f.form(FM.DEMOGRAPHICS), link), link, k, max_share)
 
 
+def publish_research_release(spark: SparkSession, source_dir: str, store: TableStore) -> None:
+    """Replace the release in ``store``; of all subject ids it holds only the research id."""
+    f, src = FM.FormInputs(spark, source_dir), Sources(spark, source_dir)
+    link = checkpointed(f.link())
+    visits = f.form(FM.VISITS)
+    store.replace({RELEASE_TABLE: build_research_release(
+        FM.subject_rows(f.form(FM.DEMOGRAPHICS), link), FM.visit_rows(visits, link),
+        FM.medication_rows(visits, link, f.option_columns(FM.VISITS, FM.MEDICATION_FIELD)), FM.meal_rows(f.form(FM.MEALS), link),
+        link, LB.build_lab_visits(src), LB.specimen_rows(src))})
+
+
+def research_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, scratch_path(spark, "release"))
+    publish_research_release(spark, source_dir, store)
+    return store.read(RELEASE_TABLE)
+
+
 def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     f = FM.FormInputs(spark, source_dir)
     return build_source_reconciliation(f.link(), stage_records(f.exports, f.dictionary).select("study_id"),

@@ -89,8 +89,36 @@ best AS (
 SELECT birth_year, race, ethnicity, sex, n_subjects FROM groups JOIN best USING (birth, no_race, no_ethnicity, no_sex)
 WHERE n_subjects >= 5"""
 
+_VISIT_NUMBERS = "\n".join(
+    f"  UNION SELECT ehb_id, NULL, visit_type, '{c}', CAST({c} AS DOUBLE), NULL FROM visit WHERE {c} IS NOT NULL"
+    for c in ("height", "weight", "prealbumin", "creatine", "total_chol", "transferrin"))
+_SUBJECT_TEXTS = "\n".join(
+    f"  UNION SELECT ehb_id, NULL, NULL, '{c}', NULL, {c} FROM subject WHERE {c} IS NOT NULL"
+    for c in ("sex", "race", "ethnicity", "given_birth", "num_children"))
+
+RESEARCH_RELEASE_SQL = f"""WITH {BASE}, {SPECIMENS_CTE}, {LAB_VISIT_ROWS_CTE},
+names AS (
+  SELECT DISTINCT ehb_id, external_id AS name,
+    (SELECT min(CAST(date_enrolled AS DATE)) FROM subject s WHERE s.ehb_id = l.ehb_id) AS start
+  FROM final_link l WHERE external_system_id = 2),
+facts(ehb_id, day, event, concept, value_number, value_text) AS (
+  SELECT ehb_id, NULL, visit_type, 'ibd_flag', CAST(NULL AS DOUBLE), CAST(ibd_flag AS VARCHAR) FROM visit
+  UNION SELECT ehb_id, NULL, visit_type, 'med_type', NULL, med_type FROM visit_medications
+  UNION SELECT ehb_id, NULL, meal_type, 'healthy', NULL, healthy FROM meal WHERE healthy IS NOT NULL
+{_VISIT_NUMBERS}
+{_SUBJECT_TEXTS}
+  UNION SELECT n.ehb_id, v.visit_time_date - n.start, v.visit_name, 'sd_group_name', NULL, v.sd_group_name
+    FROM lab_visit_rows v JOIN names n ON n.name = v.sample_subject_id WHERE v.sd_group_name IS NOT NULL
+  UNION SELECT n.ehb_id, s.collect_date_time - n.start, s.collection_event_name, 'sample_type',
+      count(DISTINCT s.aliquot_name), s.sample_type
+    FROM specimens s JOIN names n ON n.name = s.sample_subject_name GROUP BY ALL)
+SELECT 'Z' || CAST(CAST(p.ehb_id_int AS BIGINT) * 177 AS VARCHAR) AS research_id, CAST(day AS INTEGER) AS day, event, concept,
+  value_number, value_text
+FROM facts JOIN (SELECT DISTINCT ehb_id, ehb_id_int FROM final_link) p USING (ehb_id)"""
+
 
 def research_oracle_sql() -> dict[str, str]:
     return {"specimen_catalog": SPECIMEN_CATALOG_SQL, "cohort_feasibility": COHORT_FEASIBILITY_SQL,
             "subject_timeline": SUBJECT_TIMELINE_SQL, "source_reconciliation": SOURCE_RECONCILIATION_SQL,
-            "time_to_first_specimen": TIME_TO_FIRST_SPECIMEN_SQL, "anonymous_cohort_release": ANONYMOUS_COHORT_RELEASE_SQL}
+            "time_to_first_specimen": TIME_TO_FIRST_SPECIMEN_SQL, "anonymous_cohort_release": ANONYMOUS_COHORT_RELEASE_SQL,
+            "research_release": RESEARCH_RELEASE_SQL}

@@ -1,14 +1,16 @@
-"""Structured Streaming jobs: crosswalk ingestion of landed pages and specimen arrival counts.
+"""Structured Streaming jobs: crosswalk ingestion, specimen arrival counts and overdue specimens.
 
-Both keep their progress in a checkpoint folder on the shared file system, so
-a restarted query resumes where it stopped, and both write through
+All keep their progress in a checkpoint folder on the shared file system, so
+a restarted query resumes where it stopped, and all write through
 ``foreachBatch`` in a way that makes a replayed micro-batch harmless:
 
 * the crosswalk stream publishes each batch in one commit that records the
   batch number, so readers see whole batches and a page is applied exactly once;
 * the arrivals stream keeps running counts in Spark's state store (no
   watermark, so late rows still update their day) and upserts each batch's
-  changed groups into a small published result table.
+  changed groups into a small published result table;
+* the overdue watch appends what each batch tells about every visit.  These
+  notes merge in any order, so a row is never too late to lift an alert.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ LINK_STREAM_COLUMNS = ("ehb_id", "external_system_id", "external_id", "organizat
 LINK_STREAM_TABLE = "streamed_links"
 ARRIVALS_TABLE = "specimen_arrivals"
 ARRIVAL_KEYS = ("day", "unit_id")
+VISIT_NOTES = "visit_notes"
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,6 +97,39 @@ def start_arrivals(spark: SparkSession, aliquot_path: str, store: TableStore, ch
     return writer.start()
 
 
+def start_overdue_watch(spark: SparkSession, visits_path: str, specimens_path: str, store: TableStore, checkpoint: str,
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Follow visits and specimens; ``overdue_visits`` tells from what was noted which visits wait too long."""
+    def received(path: str) -> DataFrame:
+        return read_stream(spark, path, max_files_per_trigger).where(F.col("received_on").isNotNull())
+
+    visits = received(visits_path).select("sample_id", "received_on", F.struct("received_on", "sdg_id").alias("visit"))
+    specimens = received(specimens_path).select("sample_id", "received_on", F.col("received_on").alias("specimen"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        notes = batch.groupBy("sample_id").agg(F.max("visit").alias("visit"), F.min("specimen").alias("first_specimen"),
+                                               F.max("received_on").alias("latest"))
+        store.publish(append={VISIT_NOTES: notes}, mark=(checkpoint, batch_id))
+
+    writer = (visits.unionByName(specimens, allowMissingColumns=True).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def overdue_visits(notes: DataFrame, wait_days: int = 30) -> DataFrame:
+    """Visits without a specimen up to ``wait_days`` after them, as of the latest receipt of all.
+
+    Of repeated rows of a visit the latest one counts.
+    """
+    visits = notes.groupBy("sample_id").agg(F.max("visit").alias("visit"), F.min("first_specimen").alias("first_specimen"))
+    due = visits.select("sample_id", "visit.sdg_id", "visit.received_on", "first_specimen",
+                        (F.col("visit.received_on") + F.make_dt_interval(F.lit(wait_days))).alias("due_at"))
+    late = F.col("first_specimen").isNull() | (F.col("first_specimen") > F.col("due_at"))
+    return (due.where(late & (F.col("due_at") < notes.agg(F.max("latest")).scalar()))
+            .select("sample_id", "sdg_id", "received_on", "due_at"))
+
+
 # --- (spark, source_dir) entry points -------------------------------------------------------
 
 def link_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,3 +145,11 @@ def specimen_arrivals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     q = start_arrivals(spark, table_path(source_dir, "lab_aliquot"), store, f"{base}/checkpoint")
     q.awaitTermination()
     return store.read(ARRIVALS_TABLE)
+
+
+def overdue_specimens_stream(spark: SparkSession, source_dir: str, wait_days: int = 30) -> DataFrame:
+    base = scratch_path(spark, "overdue-stream")
+    store = TableStore(spark, f"{base}/tables")
+    start_overdue_watch(spark, table_path(source_dir, "lab_sample"), table_path(source_dir, "lab_aliquot"), store,
+                        f"{base}/checkpoint").awaitTermination()
+    return overdue_visits(store.read(VISIT_NOTES), wait_days)

@@ -13,6 +13,13 @@ SPECIMEN_ARRIVALS_STREAM_SQL = """SELECT CAST(received_on AS DATE) AS day, unit_
   count(*) FILTER (WHERE status IS NULL OR status IN ('X', 'U', 'S')) AS n_excluded
 FROM lab_aliquot GROUP BY ALL"""
 
+OVERDUE_SPECIMENS_STREAM_SQL = """WITH due AS (
+  SELECT sample_id, sdg_id, received_on, received_on + INTERVAL 30 DAY AS due_at FROM lab_sample WHERE received_on IS NOT NULL)
+SELECT * FROM due
+WHERE due_at < (SELECT max(received_on) FROM (SELECT received_on FROM lab_sample UNION ALL SELECT received_on FROM lab_aliquot))
+  AND NOT EXISTS (SELECT 1 FROM lab_aliquot a WHERE a.sample_id = due.sample_id AND a.received_on <= due.due_at)"""
+
 
 def streaming_oracle_sql() -> dict[str, str]:
-    return {"link_stream_ingest": LINK_STREAM_INGEST_SQL, "specimen_arrivals_stream": SPECIMEN_ARRIVALS_STREAM_SQL}
+    return {"link_stream_ingest": LINK_STREAM_INGEST_SQL, "specimen_arrivals_stream": SPECIMEN_ARRIVALS_STREAM_SQL,
+            "overdue_specimens_stream": OVERDUE_SPECIMENS_STREAM_SQL}

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import pseudonym, research_id
 from tessera.operators.publish import TableStore
 from tessera.plans import changes, jobs
 from tessera.session import scratch_path
@@ -52,3 +53,31 @@ def test_withdrawal_leaves_no_trace_and_can_be_repeated(spark, sf001):
         assert files.where(F.col("ehb_id").isin(list(gone))).count() == 0, table
     assert {t: (n, left) for t, n, left in changes.withdraw_job(store, forms, "2")} == {
         t: (0, left) for t, (_, left) in first.items()}
+
+
+def test_merged_subjects_keep_every_row_and_merging_again_changes_nothing(spark, sf001):
+    store = TableStore(spark, scratch_path(spark, "test-merge"))
+    jobs.run_etl_job(spark, sf001, store)
+    ids = sorted({r.ehb_id_int for r in store.read(jobs.FINAL_LINK).collect()})
+    a, b, c, d, e = ids[:5]
+    # Made-up duplicates: a chain in any order and direction, and one whose smallest id has no link.
+    pairs = spark.createDataFrame([(c, b), (b, a), (b, c), (d, -7), (e, e), (None, e)], "a long, b long")
+    kept = {b: a, c: a, d: -7}
+    names = {r.i: (r.p, r.r) for r in spark.createDataFrame([(i,) for i in [*ids, -7]], "i int")
+             .select("i", pseudonym("i").alias("p"), research_id("i").alias("r")).collect()}
+    renamed = {names[i][0]: names[k][0] for i, k in kept.items()}
+
+    def expected(row):
+        return {k: renamed.get(v, v) if k == "ehb_id" else kept.get(v, v) if k == "ehb_id_int" else v for k, v in row.asDict().items()}
+
+    before = {t: store.read(t).collect() for t in changes.PUBLISHED}
+    for run in range(2):
+        report = {t: rest for t, *rest in changes.merge_job(store, pairs)}
+        for table in changes.PUBLISHED:
+            after = [r.asDict() for r in store.read(table).collect()]
+            if table == jobs.PORTAL_SUBJECT:
+                assert sorted((r["ehb_id"], r["research_id"]) for r in after) == sorted(names[i] for i in {kept.get(i, i) for i in ids})
+            else:
+                assert sorted(after, key=lambda r: r["id"]) == sorted(map(expected, before[table]), key=lambda r: r["id"])
+            merged = 0 if run else sum(r.ehb_id in renamed for r in before[table])
+            assert report[table] == [len(after) if run else len(before[table]), len(after), merged], table

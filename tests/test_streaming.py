@@ -84,3 +84,31 @@ def test_form_landing_replays_every_page(spark, sf001):
     got = sorted((r.project, r.form_name, r.body) for r in fetch_form_exports(spark, sf001).collect())
     want = sorted((r.project, r.form_name, r.body) for r in read_source(spark, sf001, "form_exports").collect())
     assert got == want
+
+
+def test_late_specimens_lift_alerts_and_a_restart_repeats_none(spark):
+    import datetime
+    from tessera.operators.publish import TableStore
+    from tessera.session import scratch_path
+    base = scratch_path(spark, "test-overdue")
+
+    def day(n):
+        return datetime.datetime(2015, 1, 1) + datetime.timedelta(n)
+
+    def land(visits, specimens):
+        for name, rows, kind in (("visits", visits, "sample_id long, sdg_id long, received_on timestamp_ntz"),
+                                 ("specimens", specimens, "sample_id long, received_on timestamp_ntz")):
+            spark.createDataFrame(rows, kind).coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+
+    def overdue():
+        store = TableStore(spark, f"{base}/tables")
+        ingest.start_overdue_watch(spark, f"{base}/visits", f"{base}/specimens", store, f"{base}/checkpoint").awaitTermination()
+        return sorted(tuple(r) for r in ingest.overdue_visits(store.read(ingest.VISIT_NOTES)).collect())
+
+    # Visit 1 has a specimen in time, 2 one too late, 3 none yet, 4 no date; 5 is not due; 6 had its specimen before.
+    land([(1, 10, day(0)), (2, 10, day(0)), (3, 11, day(1)), (4, 11, None), (5, 12, day(40)), (6, 12, day(2))],
+         [(1, day(30)), (2, day(31)), (6, day(-400)), (3, None), (9, day(60))])
+    late = [(2, 10, day(0), day(30)), (3, 11, day(1), day(31))]
+    assert overdue() == late and overdue() == late
+    land([], [(3, day(5)), (9, day(71))])
+    assert overdue() == [late[0], (5, 12, day(40), day(70))]
