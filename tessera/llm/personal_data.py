@@ -5,7 +5,9 @@ phone numbers.  They miss data in company, such as two card numbers in a row.
 The random field scores whole candidate spans of neighbouring words (length,
 digits, checksum, separators) and a dynamic program picks boundaries and kinds
 together.  It learns from what the patterns find in a bounded sample, and adds
-spans where the patterns found none.
+spans where the patterns found none.  Secrets, such as access tokens, are found
+by the field alone: it learns their look from those that stand behind a name
+like "token", and then finds them anywhere.  Digests look the same and count too.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+FIELD_KINDS = (*KINDS, "secret")
 Span = tuple[str, int, int]
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -30,6 +33,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
+SPACE = re.compile(r"[ \n\t\r]")
+NAMED_SECRET = re.compile(r"(?i)(?:token|secret|password|key)[\"' ]*[:=][\"' ]*([A-Za-z0-9_+/=-]{15,}[A-Za-z0-9])")
+LETTER_MEETS_DIGIT = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 
 # Words of one span at most, and texts that the field learns from, about.
 MAX_WORDS = 5
@@ -37,6 +43,8 @@ MAX_WORDS = 5
 BLOCK_WORDS = 1000
 TRAINING_TEXTS = 20_000
 TRAINING_STRETCHES = 1_500
+# Characters before a stretch in which a secret's name is looked for.
+NAME_CHARS = 20
 
 
 def luhn(digits: str) -> bool:
@@ -79,7 +87,7 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
     at = 0
     while m := SIGN.search(text, at):
         start = max(text.rfind(c, at, m.start()) for c in " \n\t\r") + 1 or at
-        end = min((e for c in " \n\t\r" if (e := text.find(c, m.end(), m.end() + 400)) >= 0), default=min(len(text), m.end() + 400))
+        end = space.start() if (space := SPACE.search(text, m.end())) else len(text)
         if run and start - run[-1][1] > 1:
             yield run
             run = []
@@ -90,11 +98,14 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
-    """Without punctuation around; a plus sign or a bracket may lead."""
+    """Without punctuation around; a plus sign may lead, and a bracket that closes again."""
     while start < end and not (text[start].isalnum() or text[start] in "+("):
         start += 1
     while start < end and not text[end - 1].isalnum():
         end -= 1
+    if text.find(")", start, end) < 0:
+        while start < end and not (text[start].isalnum() or text[start] == "+"):
+            start += 1
     return start, end
 
 
@@ -102,10 +113,11 @@ def features(span: str) -> list[float]:
     """What the field sees of a candidate span as a whole."""
     digits = _digits(span)
     n, odd = len(digits), sum(not (c.isdigit() or c in " ().+-") for c in span)
+    mixed = len(span) >= 16 and not SPACE.search(span) and "@" not in span and 8 * len(LETTER_MEETS_DIGIT.findall(span)) >= len(span)
     return [float(x) for x in (
         1, "@" in span[1:-1] and "." in span[span.rfind("@"):], span.count("@") > 1 or ("@" in span and " " in span),
         bool(IP.fullmatch(span)) and _byte_parts(span), 16 <= n <= 19 and not odd, 16 <= n <= 19 and not odd and luhn(digits),
-        n > 19, 8 <= n <= 15 and not odd, n < 8, span[:1] == "+", "(" in span and ")" in span and not odd, odd > 0)]
+        n > 19 and not odd, 8 <= n <= 15 and not odd, n < 8 and not odd, span[:1] == "+", "(" in span and ")" in span and not odd, odd > 0, mixed)]
 
 
 FEATURES = len(features("0"))
@@ -117,6 +129,8 @@ def candidates(text: str, words: list[tuple[int, int]]) -> tuple[list[tuple[int,
     for i in range(len(words)):
         for j in range(i + 1, min(i + MAX_WORDS, len(words)) + 1):
             start, end = _trim(text, words[i][0], words[j - 1][1])
+            if j == i + 1:  # a value may follow its name without a space
+                start = max(start, *(text.rfind(c, start, end) + 1 for c in "=\"'"))
             if start < end:
                 found.append((i, j, start, end))
     return found, np.array([features(text[s:e]) for _, _, s, e in found]).reshape(-1, FEATURES)
@@ -124,15 +138,15 @@ def candidates(text: str, words: list[tuple[int, int]]) -> tuple[list[tuple[int,
 
 def _train(stretch: list[tuple[str, list[Span]]], rounds: int = 150, step: float = 2.0) -> np.ndarray:
     """Weights [kind, feature] that maximise the likelihood of the labelled segmentations."""
-    weights = np.zeros((len(KINDS), FEATURES))
+    weights = np.zeros((len(FIELD_KINDS), FEATURES))
     cases = []
     for text, spans in stretch:
         words = [w for run in stretches(text) for w in run]
         found, seen = candidates(text, words)
-        gold = np.zeros((len(found), len(KINDS)))
+        gold = np.zeros((len(found), len(FIELD_KINDS)))
         for kind, start, end in spans:
             for c, (_, _, s, e) in enumerate(found):
-                gold[c, KINDS.index(kind)] += (s, e) == (start, end)
+                gold[c, FIELD_KINDS.index(kind)] += (s, e) == (start, end)
         if found:
             cases.append((len(words), found, seen, gold))
     for r in range(rounds if cases else 0):
@@ -178,7 +192,7 @@ def field_spans(text: str, weights: np.ndarray, taken: list[Span]) -> list[Span]
                 for c in by_end.get(k, []):
                     i, _, s, e = found[c]
                     kind = int(scores[c].argmax())
-                    options.append((best[first + i][0] + float(scores[c, kind]), first + i, (KINDS[kind], s, e)))
+                    options.append((best[first + i][0] + float(scores[c, kind]), first + i, (FIELD_KINDS[kind], s, e)))
                 best.append(max(options, key=lambda o: o[0]))
         k = len(words)
         while k:
@@ -190,18 +204,23 @@ def field_spans(text: str, weights: np.ndarray, taken: list[Span]) -> list[Span]
 
 def train_field(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS,
                 most: int = TRAINING_STRETCHES) -> np.ndarray:
-    """Learn weights from stretches of a bounded sample of texts, labelled by the patterns."""
+    """Learn weights from stretches of a bounded sample of texts, labelled by the patterns and by secrets' names."""
     rows = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
     share = min(1.0, texts / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
 
+    def with_name(t: str, words: list[tuple[int, int]]) -> str:
+        start, end = words[0][0], words[-1][1]
+        name = t[max(0, start - NAME_CHARS):start]
+        return t[start - len(name) if NAMED_SECRET.search(name + t[start:end]) and not SIGN.search(name) else start:end]
+
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"stretch": [t[w[0][0]:w[-1][1]] for t in frame.text for w in stretches(t) if len(w) <= 12]})
+            yield pd.DataFrame({"stretch": [with_name(t, w) for t in frame.text for w in stretches(t) if len(w) <= 12]})
 
     found = (sample.mapInPandas(cut, "stretch string").distinct()
              .orderBy(F.xxhash64("stretch"), "stretch").limit(most).toPandas().stretch)
-    return _train([(t, pattern_spans(t)) for t in found])
+    return _train([(t, pattern_spans(t) + [("secret", *m.span(1)) for m in NAMED_SECRET.finditer(t)]) for t in found])
 
 
 def written(spans: list[Span]) -> str:
@@ -222,7 +241,7 @@ def with_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text",
             for t in frame.text:
                 base = pattern_spans(t) if SIGN.search(t) else []
                 added = field_spans(t, weights, base) if SIGN.search(t) else []
-                every = sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
+                every = sorted(base + added, key=lambda s: (FIELD_KINDS.index(s[0]), s[1]))
                 counts = [sum(k == kind for k, _, _ in base) for kind in KINDS]
                 rows.append((*counts, hashlib.sha256(written(base).encode()).hexdigest(), written(every)))
             out = pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base_sha256", "spans"])

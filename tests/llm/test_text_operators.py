@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -102,6 +103,31 @@ def test_patterns_equal_plain_expressions(spark):
         assert personal_data.pattern_spans(text) == want
 
 
+def test_field_finds_secrets_in_forms_it_has_not_seen(spark):
+    rng = random.Random(5)
+
+    def secret(letters, size):  # made up for the test
+        return "".join(rng.choice(letters) for _ in range(size))
+
+    hexadecimal, every = "0123456789abcdef", string.ascii_letters + string.digits
+    seen = [f'set token = "{secret(hexadecimal, 40)}" here, ask a{i}@b.example or 10.0.0.{i}' for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(seen + ["chapter 12 of 2024, section 4b"] * 9 + [None, ""])], "doc_id long, text string")
+    weights = personal_data.train_field(docs)
+    forms = ["Bearer {}", "password: '{}'.", 'api_key="{}"', "({})", "x {} 12", "{}"]
+    found = total = 0
+    for form in forms:
+        for letters, size in ((hexadecimal, 32), (hexadecimal, 64), (every, 40)):
+            for _ in range(10):
+                value = secret(letters, size)
+                text = form.format(value)
+                total += 1
+                found += ("secret", text.index(value), text.index(value) + size) in personal_data.field_spans(text, weights, [])
+    assert found >= 0.9 * total, (found, total)
+    for clean in ("chapter 12 of 2024, section 4b", "see https://example.org/2024/report-2024-final-version.html", "x" * 900 + "1" + "y" * 900, "(" * 5000 + "1",
+                  "ISBN 978-3-16-148410-0 and 3rd-generation-hardware-in-2019"):
+        assert not [s for s in personal_data.field_spans(clean, weights, []) if s[0] == "secret"], clean
+
+
 def test_field_finds_data_in_company(spark, odd_docs):
     rng = random.Random(1)
 
