@@ -57,3 +57,17 @@ def test_names_are_trimmed_of_any_white_space(spark):
     rows = [(1, " Ann　", "Lee", "2000-01-01"), (2, "ANN", "lee\n", "2000-01-01")]
     people = identity.named_subjects(spark.createDataFrame(rows, ENTRY))
     assert people.select("fn", "ln").distinct().count() == 1 and people.where(F.col("fn") == "ann").count() == 2
+
+
+def test_duplicate_entries_point_to_the_smallest_id(spark):
+    import json
+
+    from tessera.plans.identity import build_duplicate_entries
+    # Made-up subjects: three are one person, one differs by birth date, one has no name.
+    people = [(7, " Ann", "Lee", "2001-01-01"), (3, "ann", "LEE ", "2001-01-01"), (9, "Ann", "Lee", "2001-01-01"),
+              (1, "Ann", "Lee", "2001-01-02"), (2, "", "Lee", "2001-01-01")]
+    body = json.dumps({"count": len(people), "subjects": [
+        {"id": i, "first_name": first, "last_name": last, "dob": dob, "organization_id": 1} for i, first, last, dob in people]})
+    pages = spark.createDataFrame([(n, 1, 101, n, body) for n in range(2)],
+                                  "payload_id long, protocol_id long, data_source_id long, page int, body string")
+    assert sorted(map(tuple, build_duplicate_entries(pages).collect())) == [(7, 3), (9, 3)]
