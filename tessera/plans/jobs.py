@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tessera.operators.constraints import check_or_raise, violation_report
+from tessera.operators.lookup import bounded_broadcast
 from tessera.operators.publish import TableStore
 from tessera.plans import forms as FM
 from tessera.plans import lab as LB
@@ -30,7 +31,7 @@ from tessera.plans.identity import (
     crosswalk_rows,
     number_link,
 )
-from tessera.session import scratch_path
+from tessera.session import checkpointed, scratch_path
 from tessera.sources.form_csv import collect_layouts, form_table
 from tessera.sources.tables import LAB_TABLES, Sources, read_source
 
@@ -211,9 +212,13 @@ def extract_lab_tables_job(spark: SparkSession, source_dir: str, store: TableSto
 
 
 def merge_specimens(existing: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Upsert by ``aliquot_name``: snapshot rows replace existing rows of the same name."""
-    kept = (existing.join(snapshot.select("aliquot_name").distinct(), "aliquot_name", "left_anti")
-            .select(*existing.columns))
+    """Upsert by ``aliquot_name``: snapshot rows replace existing rows of the same name.
+
+    Names are compared alone, so whole existing rows are shuffled for it only if many of them stay.
+    """
+    names = existing.select("aliquot_name").join(snapshot.select("aliquot_name"), "aliquot_name", "left_anti")
+    stay = bounded_broadcast(checkpointed(names.distinct().withColumnRenamed("aliquot_name", "_name")))
+    kept = existing.join(stay, F.col("aliquot_name").eqNullSafe(F.col("_name")), "left_semi")
     return LB.order_specimens(kept.unionByName(snapshot.select(*existing.columns)))
 
 

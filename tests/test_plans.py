@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.plans import forms, identity, lab
+from tessera.plans import forms, identity, jobs, lab
+from tessera.sources.tables import Sources
 
 QUERIES = [identity.stage_link, identity.link_coverage, forms.subject, forms.visit_medications,
            forms.medication_cooccurrence, lab.lab_specimens, lab.subject_specimen_counts,
@@ -40,3 +42,36 @@ def test_bounded_broadcast_checks_size(spark, sf001):
     assert "broadcast" not in bounded_broadcast(big, max_file_bytes=100)._jdf.queryExecution().analyzed().toString().lower()
     rows = spark.range(10)
     assert "broadcast" not in bounded_broadcast(rows, max_rows=5)._jdf.queryExecution().analyzed().toString().lower()
+
+
+def shuffles_of(df, column: str, capsys) -> int:
+    """How many shuffles of the plan carry a column of this name."""
+    df.explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    return sum(") Exchange" in n and f"{column}#" in n for n in nodes)
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for large tables, except with lists that are broadcast on purpose."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_wide_specimen_rows_are_shuffled_once(spark, sf001, capsys, no_small_tables):
+    rows = lab.specimen_rows(Sources(spark, sf001))
+    assert shuffles_of(rows, "u_drw_alq_note", capsys) == 1
+    # Rows that the snapshot replaces are left out without a shuffle of the whole table.
+    table = rows.checkpoint()
+    assert shuffles_of(jobs.merge_specimens(table, table), "draw_note", capsys) == 1
+
+
+def test_specimens_missing_from_a_snapshot_stay(spark, sf001):
+    table = lab.specimen_rows(Sources(spark, sf001)).checkpoint()
+    half = table.where("aliquot_id % 2 = 0").withColumn("draw_note", F.lit("new"))
+    # A made-up row without a name, which no row of the snapshot can replace.
+    unnamed = table.limit(1).withColumn("aliquot_name", F.lit(None).cast("string"))
+    merged = jobs.merge_specimens(table.union(unnamed), half)
+    assert merged.count() == table.count() + 1
+    assert merged.where("draw_note = 'new'").count() == half.count()
