@@ -6,7 +6,7 @@ them, and running it again finishes or repeats it safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import pseudonym
@@ -82,6 +82,20 @@ def refresh_job(store: TableStore, payloads: DataFrame, exports: DataFrame, dict
         store.drop([J.LINK_ROWS], remove_own_data=True)
 
 
+def specimens_left(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """Specimens of all subjects but ``gone(sample_subject_name)``, in the order of the specimen table.
+
+    The keys of withdrawn specimens are found first and sorted in among the
+    rows, where they strike out their own, so the wide rows are shuffled once.
+    """
+    key = ["aliquot_id", "sample_subject_name"]
+    struck = rows.select(*key).join(gone, "sample_subject_name", "left_semi").withColumn("_gone", F.lit(True))
+    both = (rows.withColumn("_gone", F.lit(False)).unionByName(struck, allowMissingColumns=True)
+            .repartitionByRange("aliquot_id"))
+    left = both.withColumn("_gone", F.bool_or("_gone").over(Window.partitionBy(*key))).where(~F.col("_gone"))
+    return left.select(*rows.columns).sortWithinPartitions("aliquot_id", F.col("received_on").asc_nulls_last())
+
+
 def withdraw_job(store: TableStore, forms: list[str], organization_id: str) -> list[tuple[str, int, int]]:
     """Erase an organization's subjects; returns (table, rows deleted, rows left) for each table.
 
@@ -104,8 +118,8 @@ def withdraw_job(store: TableStore, forms: list[str], organization_id: str) -> l
         total, deleted = rows.count(), rows.join(gone, column, "left_semi").count()
         out.append((table, deleted, total - deleted))
         if deleted:
-            left = rows.join(gone, column, "left_anti").select(*rows.columns)
-            kept[table] = LB.order_specimens(left) if table == LB.SPECIMEN_TABLE else left
+            kept[table] = (specimens_left(rows, gone) if table == LB.SPECIMEN_TABLE
+                           else rows.join(gone, column, "left_anti").select(*rows.columns))
     if kept:
         store.replace(kept)
     store.remove_replaced(list(columns))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import forms, identity, jobs, lab
+from tessera.plans import changes, forms, identity, jobs, lab
 from tessera.sources.tables import Sources
 
 QUERIES = [identity.stage_link, identity.link_coverage, forms.subject, forms.visit_medications,
@@ -75,3 +75,12 @@ def test_specimens_missing_from_a_snapshot_stay(spark, sf001):
     merged = jobs.merge_specimens(table.union(unnamed), half)
     assert merged.count() == table.count() + 1
     assert merged.where("draw_note = 'new'").count() == half.count()
+
+
+def test_withdrawal_shuffles_wide_specimen_rows_once_and_keeps_their_order(spark, sf001, capsys, no_small_tables):
+    table = lab.specimen_rows(Sources(spark, sf001)).checkpoint()
+    gone = table.select("sample_subject_name").distinct().limit(3).checkpoint()
+    left = changes.specimens_left(table, gone)
+    assert shuffles_of(left, "draw_note", capsys) == 1
+    names = [r[0] for r in gone.collect()]
+    assert names and left.collect() == lab.order_specimens(table.where(~F.col("sample_subject_name").isin(names))).collect()
