@@ -16,21 +16,22 @@ from functools import lru_cache
 from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tessera.llm.merges import MergeRules
-from tessera.llm.token_counts import slices
+from tessera.llm.token_counts import ranges
 
 GAP = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 BASE = np.array(0x9E3779B97F4A7C15, np.uint64)
 # Characters of equal-length words searched at a time, and words remembered between batches.
 MATRIX_CHARS = 100_000
-MAX_WORDS = 300_000
+MAX_WORDS = 100_000
 # Characters of texts encoded at a time; bounds the memory of a worker.
 SLICE_CHARS = 250_000
 # Piece number, inside the search, of a character that has no piece.
@@ -203,18 +204,22 @@ def with_pieces(docs: DataFrame, model_file: str, text: str = "text", id_column:
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rsplit("/", 1)[-1]
 
-    def convert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(SparkFiles.get(name))
-        for frame in frames:
-            for a, b in slices(frame.text, SLICE_CHARS):
-                part = frame.iloc[a:b]
-                pieces = codec.encode(part.text.tolist())
-                yield pd.DataFrame({
-                    "id": part.id.array, "pieces": pieces, "n_pieces": [len(p) for p in pieces],
-                    "restored": [codec.decode(p) == t.replace(GAP, " ") for p, t in zip(pieces, part.text)]})
+        for batch in batches:
+            # Only the texts of a range become Python strings, so a batch is not held twice.
+            lengths = pc.utf8_length(batch["text"]).to_numpy()
+            for a, b in ranges(np.cumsum(lengths, dtype=np.int64), SLICE_CHARS):
+                texts = batch["text"][a:b].to_pylist()
+                pieces = codec.encode(texts)
+                n = np.array([len(p) for p in pieces])
+                yield pa.RecordBatch.from_arrays([
+                    batch["id"][a:b], pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), np.concatenate(pieces)),
+                    pa.array(n, pa.int64()), pa.array([codec.decode(p) == t.replace(GAP, " ") for p, t in zip(pieces, texts)])],
+                    ["id", "pieces", "n_pieces", "restored"])
         codec.forget()  # the worker lives on and may do other work next
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInPandas(convert, f"id {kind}, pieces array<int>, n_pieces long, restored boolean")
+    return (rows.mapInArrow(convert, f"id {kind}, pieces array<int>, n_pieces long, restored boolean")
             .withColumnRenamed("id", id_column))

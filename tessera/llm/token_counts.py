@@ -262,7 +262,11 @@ def count_tokens(counter: Counter, specials: tuple[str, ...], texts: list[str])
 
 def slices(texts: pd.Series, size: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` characters each; a longer text has a range of its own."""
-    total = texts.str.len().cumsum().to_numpy()
+    return ranges(texts.str.len().cumsum().to_numpy(), size)
+
+
+def ranges(total: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """As ``slices``, from the running total of the texts' lengths."""
     begin = 0
     while begin < len(total):
         done = total[begin - 1] if begin else 0

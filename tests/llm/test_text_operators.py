@@ -284,3 +284,11 @@ def test_hashes_are_those_of_whole_words():
     hashes, ends = shingle_join.word_hashes(texts)
     assert np.diff(ends, prepend=0).tolist() == [5, 0, 2, 4]
     assert hashes[0] == hashes[5] == hashes[9] == hashes[10] and hashes[7] != hashes[8]
+
+
+def test_piece_codec_remembers_a_bounded_number_of_words(tokenizer_dir):
+    codec = piece_codec.load_codec(f"{tokenizer_dir}/piece_bpe_32k.model")
+    for start in range(0, 160_000, 40_000):  # made-up words, none twice
+        codec.encode([" ".join(f"w{i}" for i in range(start, start + 40_000))])
+    assert len(codec.words) < 130_000
+    codec.forget()
