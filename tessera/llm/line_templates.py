@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import require_checkpoint_dir
@@ -30,30 +30,83 @@ DOCUMENTS = 2
 DOCUMENTS_IF_SHORT = 10
 
 
-def template_keys(line: Column, distinctive_words: int = DISTINCTIVE_WORDS) -> Column:
-    """Keys of the templates that a line may have: ``array<struct<key, short>>``, empty for a blank line."""
+def template_words(line: Column) -> Column:
+    """Words of a line, with variable fields for those that hold digits."""
     # Where most words have digits there is no text to vary them in, and they count as they stand.
     fixed = F.regexp_count(line, F.lit(r"(?<!\S)[^\s0-9]+(?!\S)"))
     fields = line.rlike("[0-9]") & (2 * fixed >= F.regexp_count(line, F.lit(r"\S+")))
     masked = F.when(fields, F.regexp_replace(line, r"\S*[0-9]\S*", FIELD)).otherwise(line)
-    words = F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
-
-    def keys(words: Column) -> Column:
-        n, fixed = F.size(words), F.size(F.array_remove(words, FIELD))
-        step = F.greatest(F.ceil((n - LEADING_WORDS) / STRETCHES).cast("int"), F.lit(0))
-        lead = F.xxhash64(n, F.slice(words, 1, LEADING_WORDS))
-        stretches = [F.slice(words, step * k + 1 + LEADING_WORDS, step) for k in range(STRETCHES)]
-        parts = [F.xxhash64(s) for s in stretches]
-        whole = F.struct(F.xxhash64(lead, *parts).alias("key"), (fixed < distinctive_words).alias("short"))
-        # Only words that the template fixes count, so that all its lines agree on whether it is short.
-        fields = [F.struct(F.xxhash64(F.lit(k), lead, *(p for j, p in enumerate(parts) if j != k)).alias("key"),
-                           (fixed - F.size(F.array_remove(stretches[k], FIELD)) < distinctive_words).alias("short")) for k in range(STRETCHES)]
-        return F.when(n >= LEADING_WORDS + STRETCHES, F.array(whole, *fields)).otherwise(F.array(whole))
-
-    found = F.transform(F.array(words), keys)[0]
+    return F.split(F.trim(F.regexp_replace(masked, r"\s+", " ")), " ")
+
+
+def template_parts(words: Column, distinctive_words: int = DISTINCTIVE_WORDS) -> tuple[Column, Column]:
+    """What the templates of a line with these words are made of: ``parts`` and ``short``.
+
+    ``parts`` are hashes of the first words and of the four stretches.  ``short``
+    tells of the template of the whole line, then of those that leave one stretch
+    open, whether they fix few words; a line of few words has only the first.
+    """
+    n, fixed = F.size(words), F.size(F.array_remove(words, FIELD))
+    step = F.greatest(F.ceil((n - LEADING_WORDS) / STRETCHES).cast("int"), F.lit(0))
+    stretches = [F.slice(words, step * k + 1 + LEADING_WORDS, step) for k in range(STRETCHES)]
+    parts = F.array(F.xxhash64(n, F.slice(words, 1, LEADING_WORDS)), *(F.xxhash64(s) for s in stretches))
+    whole = fixed < distinctive_words
+    # Only words that the template fixes count, so that all its lines agree on whether it is short.
+    open_ = [fixed - F.size(F.array_remove(s, FIELD)) < distinctive_words for s in stretches]
+    return parts, F.when(n >= LEADING_WORDS + STRETCHES, F.array(whole, *open_)).otherwise(F.array(whole))
+
+
+def template_halves(parts: Column, short: Column) -> Column:
+    """A line's halves, of which lines of one template share one: ``array<struct<half, left, right, short>>``.
+
+    A half is the first words with two of the stretches; ``left`` and ``right``
+    are the other two.  A template leaves one stretch open at most, so its lines
+    agree in the half without that stretch.
+    """
+    lead, a, b, c, d = (parts[i] for i in range(1 + STRETCHES))
+
+    def half(k: int, fixed: list[Column], left: Column, right: Column, short: list[Column]) -> Column:
+        return F.struct(F.xxhash64(F.lit(k), lead, *fixed).alias("half"), left.alias("left"), right.alias("right"),
+                        F.array(*short).alias("short"))
+
+    first = half(0, [a, b], c, d, [F.get(short, F.lit(k)) for k in (0, 3, 4)])
+    second = half(1, [c, d], a, b, [F.lit(None).cast("boolean"), *(F.get(short, F.lit(k)) for k in (1, 2))])
+    return F.when(F.size(short) > 1, F.array(first, second)).otherwise(F.array(first))
+
+
+def half_keys(half: Column, left: Column, right: Column, short: Column) -> Column:
+    """Keys of the templates that contain a half: ``array<struct<key, short>>``."""
+    fixed = [(left, right), (right,), (left,)]
+    keys = [F.struct(F.xxhash64(F.lit(k), half, *f).alias("key"), short[k].alias("short")) for k, f in enumerate(fixed)]
+    return F.filter(F.array(*keys), lambda key: key["short"].isNotNull())
+
+
+def template_keys(line: Column, distinctive_words: int = DISTINCTIVE_WORDS) -> Column:
+    """Keys of the templates that a line may have: ``array<struct<key, short>>``, empty for a blank line."""
+    halves = F.transform(F.array(template_words(line)), lambda words: template_halves(*template_parts(words, distinctive_words)))[0]
+    found = F.flatten(F.transform(halves, lambda h: half_keys(h["half"], h["left"], h["right"], h["short"])))
     return F.when(F.trim(line) == "", F.array().cast("array<struct<key:bigint,short:boolean>>")).otherwise(found)
 
 
+def _recurring_templates(lines: DataFrame, documents: int, documents_if_short: int) -> DataFrame:
+    """``(id, at, key, first)`` of lines whose template recurs; ``first`` is the first document that has it.
+
+    Lines meet by their halves, each of which is sent once.  Keys are made only
+    where another document has the half, and all lines of a key are then in one place.
+    """
+    halves = lines.select("id", "at", F.inline(template_halves(F.col("parts"), F.col("short"))))
+    same_half = Window.partitionBy("half")
+    shared = (halves.withColumns({"first": F.min("id").over(same_half), "last": F.max("id").over(same_half)})
+              .where(F.col("first") < F.col("last")))
+    keys = shared.select("id", "at", "half", F.inline(half_keys(*(F.col(c) for c in ("half", "left", "right", "short")))))
+    same_key = Window.partitionBy("half", "key")
+    needed = F.when(F.col("short"), documents_if_short).otherwise(documents)
+    return (keys.withColumn("document", F.dense_rank().over(same_key.orderBy("id")))
+            .withColumns({"first": F.min("id").over(same_key), "documents": F.max("document").over(same_key)})
+            .where(F.col("documents") >= F.greatest(needed, F.lit(2)))
+            .select("id", "at", "key", "first"))
+
+
 def _lost_lines(lines: DataFrame) -> DataFrame:
     """``(id, at, source)`` of lines that go, from ``lines(id, at, key, first)`` of recurring templates.
 
@@ -64,14 +117,16 @@ def _lost_lines(lines: DataFrame) -> DataFrame:
     """
     lost = []
     while True:
-        later = lines.where(F.col("id") != F.col("first"))
-        behind = later.select("id", "at").distinct()
-        held = lines.where(F.col("id") == F.col("first")).join(behind, ["id", "at"], "left_anti").select("key").distinct()
-        lost.append(later.join(held, "key", "left_semi").groupBy("id", "at").agg(F.max("first").alias("source")).checkpoint())
-        rest = lines.drop("first").join(behind, ["id", "at"], "left_semi").join(lost[-1], ["id", "at"], "left_anti")
-        lines = rest.join(rest.groupBy("key").agg(F.min("id").alias("first")), "key").checkpoint()
-        if lines.isEmpty():
+        lines = lines.withColumn("behind", F.min("first").over(Window.partitionBy("id", "at")) < F.col("id"))
+        held = lines.where(~F.col("behind")).select("key", F.lit(True).alias("held")).distinct()
+        judged = (lines.where("behind").join(held, "key", "left").groupBy("id", "at")
+                  .agg(F.max(F.when(F.col("held") & (F.col("first") < F.col("id")), F.col("first"))).alias("source"), F.collect_set("key").alias("keys"))
+                  .select("id", "at", "source", F.when(F.col("source").isNull(), F.col("keys")).alias("keys")).checkpoint())
+        lost.append(judged.where(F.col("source").isNotNull()).select("id", "at", "source"))
+        rest = judged.where(F.col("source").isNull()).select("id", "at", F.explode("keys").alias("key"))
+        if rest.isEmpty():
             return reduce(DataFrame.unionByName, lost)
+        lines = rest.join(rest.groupBy("key").agg(F.min("id").alias("first")), "key")
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
@@ -86,20 +141,13 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", id_column: str = "
     null id keeps all its lines.  Rows that share an id count as one document.
     """
     require_checkpoint_dir(docs.sparkSession)
-    # One row a line, as its keys side by side take far less room than a row each.
+    # One row a line, as its parts side by side take far less room than a row for each key.
     lines = (docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
              .where(F.col("id").isNotNull() & (F.trim("line") != ""))
-             .select("id", "at", F.xxhash64("line").alias("line"), template_keys(F.col("line")).alias("t"))
-             .select("id", "at", "line", "t.key", "t.short").checkpoint())
-    keys = lines.select("id", "at", F.inline(F.arrays_zip("key", "short")))
-    # Lines are counted first, which takes one shuffle; documents only where that leaves a doubt.
-    needed = F.when(F.bool_or("short"), documents_if_short).otherwise(documents)
-    seen = (keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"), needed.alias("needed"))
-            .where((F.col("first") < F.col("last")) & (F.col("n") >= F.col("needed"))))
-    several = keys.drop("short").join(seen.select("key", "first", "needed"), "key").checkpoint()
-    few = (several.where(F.col("needed") > 2).groupBy("key", "needed").agg(F.countDistinct("id").alias("n"))
-           .where(F.col("n") < F.col("needed")).checkpoint())
-    found = _lost_lines(several.drop("needed").join(few.select("key"), "key", "left_anti"))
+             .select("id", "at", F.xxhash64("line").alias("line"), template_words(F.col("line")).alias("words")))
+    parts, short = template_parts(F.col("words"))
+    lines = lines.select("id", "at", "line", parts.alias("parts"), short.alias("short")).checkpoint()
+    found = _lost_lines(_recurring_templates(lines, documents, documents_if_short).checkpoint())
     recurring = found.groupBy("id").agg(F.collect_set("at").alias("recurring"), F.max("source").alias("source")).checkpoint()
     whole = lines.select("id", "at", "line", F.col("short")[0].alias("short"))
     # A copy lost a line to its original, which is then the latest source, or both lost the same lines and stay equal.
