@@ -181,6 +181,15 @@ def test_nothing_is_left_of_a_copy(spark):
     assert got[10] == ("Menu\nowna", 0) and got[11] == ("ownb", 1) and got[30] == ("", 2)
 
 
+def test_lines_are_shuffled_once_to_find_their_templates(spark):
+    line = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    docs = spark.createDataFrame([(1, line), (2, line.replace("nine", "9")), (3, "another line")], "id long, line string")
+    parts, short = line_templates.template_parts(line_templates.template_words(F.col("line")))
+    found = line_templates._recurring_templates(docs.select("id", F.lit(0).alias("at"), parts.alias("parts"), short.alias("short")), 2, 10)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {(r.id, r.first) for r in found.collect()} == {(1, 1), (2, 1)}
+
+
 def test_a_dropped_template_stays_in_its_first_document(spark):
     rng = random.Random(3)
     number = itertools.count()
